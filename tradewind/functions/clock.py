@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The start of a trade time field: Y-M-D h:m:s, numbers possibly unpadded.
 # Anything after the seconds (fractions, 'Z', more text) is ignored.
 TIME_PATTERN = r"^\s*([0-9]+)-([0-9]+)-([0-9]+) ([0-9]+):([0-9]+):([0-9]+)"
+# The same start as one group, split into its six numbers afterwards.
+TIME_PREFIX_PATTERN = r"^\s*([0-9]+-[0-9]+-[0-9]+ [0-9]+:[0-9]+:[0-9]+)"
 # The UTC text form used by change-log keys.
 TEXT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -15,21 +17,38 @@ _FIRST_SECOND = -62135596800
 _END_SECOND = 253402300800
 
 
+def time_numbers(field: Column) -> Column:
+    """The six numbers Y, M, D, h, m, s at the start of a time field, as text.
+
+    One regular expression finds the prefix and one split cuts it; a field
+    without the shape gives an array whose elements past the first are null.
+    """
+    return F.split(F.regexp_extract(field, TIME_PREFIX_PATTERN, 1), "[-: ]", -1)
+
+
 def _time_parts(field: Column, pattern: str = TIME_PATTERN) -> list[Column]:
+    if pattern == TIME_PATTERN:
+        numbers = time_numbers(field)
+        return [F.get(numbers, i).try_cast("bigint") for i in range(6)]
     return [F.regexp_extract(field, pattern, i).try_cast("bigint") for i in range(1, 7)]
 
 
+def _numbers_parts(numbers: Column) -> list[Column]:
+    return [F.get(numbers, i).try_cast("bigint") for i in range(6)]
+
+
 def _in_range(part: Column, low: int, high: int) -> Column:
     return part.between(low, high)
 
 
-def standard_trade_time(field: Column) -> Column:
+def standard_trade_time(field: Column, numbers: Column | None = None) -> Column:
     """The field's time as a UTC timestamp to the whole second.
 
     An impossible date or time (30 February, hour 24, second 60) or text without
-    the Y-M-D h:m:s start gives null.
+    the Y-M-D h:m:s start gives null. ``numbers`` may pass ``time_numbers(field)``
+    computed once upstream.
     """
-    y, mo, d, h, mi, s = _time_parts(field)
+    y, mo, d, h, mi, s = _numbers_parts(time_numbers(field) if numbers is None else numbers)
     valid = (
         _in_range(y, 1, 9999) & _in_range(mo, 1, 12) & _in_range(d, 1, 31)
         & _in_range(h, 0, 23) & _in_range(mi, 0, 59) & _in_range(s, 0, 59)
@@ -41,7 +60,7 @@ def standard_trade_time(field: Column) -> Column:
     return F.when(valid, stamp)
 
 
-def legacy_trade_time(field: Column) -> Column:
+def legacy_trade_time(field: Column, numbers: Column | None = None) -> Column:
     """The time as the original application read it, with month read as minutes.
 
     The result is 1 January of year Y plus D-1 days, h hours (0 when h is 12),
@@ -49,7 +68,7 @@ def legacy_trade_time(field: Column) -> Column:
     numbers roll over. A year outside 1-9999 or a field without the shape gives
     null, as does a result outside years 1-9999.
     """
-    y, _mo, d, h, mi, s = _time_parts(field)
+    y, _mo, d, h, mi, s = _numbers_parts(time_numbers(field) if numbers is None else numbers)
     year_start = F.try_make_timestamp(
         y.try_cast("int"), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")
     )

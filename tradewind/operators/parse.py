@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions.clock import legacy_trade_time, standard_trade_time
+from tradewind.functions.clock import legacy_trade_time, standard_trade_time, time_numbers
 from tradewind.functions.text import decode_utf8, integer_field, number_field, trade_fields
 from tradewind.schemas import TRADE_COLUMNS
 
@@ -31,12 +31,12 @@ TIME_MODES = ("standard", "legacy")
 REASONS = ("null_value", "too_few_fields", "bad_trans_id", "bad_price", "bad_volume")
 
 
-def trade_time(field: Column, time_mode: str = "standard") -> Column:
+def trade_time(field: Column, time_mode: str = "standard", numbers: Column | None = None) -> Column:
     """The trade time of a field in the given mode ('standard' or 'legacy')."""
     if time_mode == "standard":
-        return standard_trade_time(field)
+        return standard_trade_time(field, numbers)
     if time_mode == "legacy":
-        return legacy_trade_time(field)
+        return legacy_trade_time(field, numbers)
     raise ValueError(f"unknown time mode {time_mode!r}; expected one of {TIME_MODES}")
 
 
@@ -45,30 +45,50 @@ def parse_lines(lines: DataFrame, line: str = "line", time_mode: str = "standard
 
     All input columns are kept, so callers can carry record or file ids into
     the quarantine.
+
+    The line is split once and its time numbers cut once, in a projection;
+    the typed values and the reason are then produced by one generator. A
+    filter on parsed columns (well formed, timed) cannot move below a
+    generator, so every line is parsed exactly once instead of once for the
+    filter and again for the output.
     """
+    if time_mode not in TIME_MODES:
+        raise ValueError(f"unknown time mode {time_mode!r}; expected one of {TIME_MODES}")
+    keep = lines.columns
     text = F.col(line)
-    fields = trade_fields(text)
-    trans_id = integer_field(F.get(fields, 0))
-    price = number_field(F.get(fields, 5))
-    volume = integer_field(F.get(fields, 6))
+    split = lines.select(*keep, trade_fields(text).alias("_fields"))
+    split = split.select(*keep, "_fields", time_numbers(F.get(F.col("_fields"), 1)).alias("_time"))
+    fields = F.col("_fields")
+    typed = split.select(
+        *keep,
+        F.size(fields).alias("_n"),
+        integer_field(F.get(fields, 0)).alias("_trans_id"),
+        trade_time(F.get(fields, 1), time_mode, F.col("_time")).alias("_ts"),
+        F.get(fields, 2).alias("_stock"),
+        F.get(fields, 3).alias("_seller"),
+        F.get(fields, 4).alias("_buyer"),
+        number_field(F.get(fields, 5)).alias("_price"),
+        integer_field(F.get(fields, 6)).alias("_volume"),
+    )
+    c = F.col
     reason = (
         F.when(text.isNull(), F.lit("null_value"))
-        .when(F.size(fields) < 7, F.lit("too_few_fields"))
-        .when(trans_id.isNull(), F.lit("bad_trans_id"))
-        .when(price.isNull(), F.lit("bad_price"))
-        .when(volume.isNull(), F.lit("bad_volume"))
+        .when(c("_n") < 7, F.lit("too_few_fields"))
+        .when(c("_trans_id").isNull(), F.lit("bad_trans_id"))
+        .when(c("_price").isNull(), F.lit("bad_price"))
+        .when(c("_volume").isNull(), F.lit("bad_volume"))
     )
-    return lines.select(
-        "*",
-        trans_id.alias("trans_id"),
-        trade_time(F.get(fields, 1), time_mode).alias("ts"),
-        F.get(fields, 2).alias("stock"),
-        F.get(fields, 3).alias("seller"),
-        F.get(fields, 4).alias("buyer"),
-        price.alias("price"),
-        volume.alias("volume"),
+    parsed = F.struct(
+        c("_trans_id").alias("trans_id"),
+        c("_ts").alias("ts"),
+        c("_stock").alias("stock"),
+        c("_seller").alias("seller"),
+        c("_buyer").alias("buyer"),
+        c("_price").alias("price"),
+        c("_volume").alias("volume"),
         reason.alias("reason"),
     )
+    return typed.select(*keep, F.inline(F.array(parsed)))
 
 
 def well_formed(parsed: DataFrame, strict: bool = False) -> DataFrame:
@@ -99,7 +119,12 @@ def decode_payloads(records: DataFrame) -> DataFrame:
 
 
 def parse_records(records: DataFrame, time_mode: str = "standard") -> DataFrame:
-    """Parse record values, keeping the record id columns for the quarantine."""
+    """Parse record values, keeping the record id columns for the quarantine.
+
+    Copies of a record (same topic, partition and offset) are identical, so
+    ``distinct`` over the id and the value counts each record once; it runs
+    as a hash aggregate, partial before its shuffle.
+    """
     lines = records.select(
         "topic", "partition", "offset", decode_utf8(F.col("value")).alias("line")
     )

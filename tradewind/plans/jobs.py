@@ -164,7 +164,8 @@ published_stats AS (
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(tables.trade_messages(spark, tables_dir))
+    """Distinct records with the columns parsing needs."""
+    return distinct_records(tables.trade_messages(spark, tables_dir), ["value"])
 
 
 def _trades(spark: SparkSession, tables_dir: str, time_mode: str = "standard") -> DataFrame:

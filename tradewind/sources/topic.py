@@ -26,13 +26,20 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD).parquet(path)
 
 
-def distinct_records(records: DataFrame) -> DataFrame:
+def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each record once: rows equal in (topic, partition, offset) are copies.
 
-    The shuffle is keyed by the record id, which spreads evenly whatever the
-    stock mix; partial aggregation drops copies map-side first.
+    Copies are identical rows, so ``distinct`` over the record id and the
+    ``columns`` needed downstream (all by default) is a dedupe by id. It runs
+    as a hash aggregate whose keys are those columns: partial in every task,
+    then one shuffle keyed by the record id, which spreads evenly whatever
+    the stock mix.
     """
-    return records.dropDuplicates(RECORD_ID)
+    cols = list(columns) if columns else records.columns
+    for c in RECORD_ID:
+        if c not in cols:
+            cols.insert(0, c)
+    return records.select(*cols).distinct()
 
 
 def _offset_bound(offsets: Mapping[int, int]) -> Column:
