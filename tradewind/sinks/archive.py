@@ -24,7 +24,8 @@ BROADCAST_STOCK_LIMIT = 1_000_000
 def write_archive(trades: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Write trades as one directory per stock with as few files as the size allows.
 
-    A stock gets ``ceil(rows / rows_per_file)`` files. Rows are spread over
+    A stock gets at most ``ceil(rows / rows_per_file)`` files (the size is a
+    target: buckets that share a task share a file). Rows are spread over
     that many buckets by a hash of the whole row, and the shuffle is keyed by
     (stock, bucket), so a stock holding a third of all rows is split over
     many tasks instead of landing in one. The per-stock file counts have one
@@ -35,21 +36,20 @@ def write_archive(trades: DataFrame, path: str, rows_per_file: int = DEFAULT_ROW
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     rows = trades.select(*TRADE_COLUMNS)
-    sizes = rows.groupBy("stock").agg(
+    sizes = rows.groupBy(F.col("stock").alias("_stock")).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("files")
     )
     n_stocks = sizes.count()
     if n_stocks <= BROADCAST_STOCK_LIMIT:
         sizes = F.broadcast(sizes)
     bucket = F.pmod(F.xxhash64(*TRADE_COLUMNS), F.col("files"))
-    spread = rows.join(sizes, rows["stock"].eqNullSafe(sizes["stock"]), "inner") \
-        .select(*[rows[c] for c in TRADE_COLUMNS], bucket.alias("bucket"))
+    spread = rows.join(sizes, F.col("stock").eqNullSafe(F.col("_stock")), "inner") \
+        .select(*TRADE_COLUMNS, bucket.alias("bucket"))
     total_files = max(1, int(sizes.agg(F.sum("files")).first()[0] or 1))
     (
         spread.repartition(total_files, "stock", "bucket")
         .drop("bucket")
         .write.mode("errorifexists")
-        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy("stock")
         .parquet(path)
     )
@@ -61,11 +61,24 @@ def archive_stream(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
+    files_per_stock: int = 1,
 ) -> StreamingQuery:
-    """Append a trade stream to the archive, partitioned by stock."""
+    """Append a trade stream to the archive, partitioned by stock.
+
+    Each micro-batch is shuffled by stock before the file sink, so a batch
+    writes ``files_per_stock`` files per stock instead of one per stock and
+    task. A micro-batch is bounded by the source's cap, so even a stock with a
+    third of all trades puts a bounded amount into one task; raise
+    ``files_per_stock`` to spread such a stock over that many tasks.
+    """
+    rows = trades.select(*TRADE_COLUMNS)
+    if files_per_stock > 1:
+        salt = F.pmod(F.xxhash64(*TRADE_COLUMNS), F.lit(int(files_per_stock)))
+        rows = rows.repartition("stock", salt)
+    else:
+        rows = rows.repartition("stock")
     writer = (
-        trades.select(*TRADE_COLUMNS)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .partitionBy("stock")
