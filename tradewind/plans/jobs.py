@@ -164,12 +164,31 @@ published_stats AS (
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records with the columns parsing needs."""
+    """Distinct records with the columns decoding needs."""
     return distinct_records(tables.trade_messages(spark, tables_dir), ["value"])
 
 
-def _trades(spark: SparkSession, tables_dir: str, time_mode: str = "standard") -> DataFrame:
-    return parse.parse_trades(_records(spark, tables_dir), time_mode)
+def _trades(
+    spark: SparkSession,
+    tables_dir: str,
+    time_mode: str = "standard",
+    columns: list[str] | None = None,
+) -> DataFrame:
+    """Well-formed trades of the topic, each record once, with only ``columns``.
+
+    Lines are parsed before copies are dropped, so the dedupe shuffle carries
+    only the typed columns a job needs (and only well-formed records) rather
+    than whole payloads. Copies are identical records, so their parsed rows
+    are identical too and ``distinct`` over the record id and these columns
+    is exact.
+    """
+    cols = list(columns or TRADE_COLUMNS)
+    parsed = parse.parse_records(tables.trade_messages(spark, tables_dir), time_mode)
+    valid = parsed.where(F.col("reason").isNull())
+    return distinct_records(valid, cols).select(*cols)
+
+
+_STATS_INPUT = ["ts", "stock", "price", "volume"]
 
 
 # --------------------------------------------------------------------------
@@ -217,7 +236,9 @@ PARSED_TRADES_LEGACY_SQL = _LEGACY_TRADES_SQL + "\nSELECT * FROM trades"
 
 def malformed_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: every record that cannot become a trade, with its first reason."""
-    return parse.malformed_records(_records(spark, tables_dir))
+    parsed = parse.parse_records(tables.trade_messages(spark, tables_dir))
+    bad = parsed.where(F.col("reason").isNotNull())
+    return distinct_records(bad, ["line", "reason"]).select("topic", "partition", "offset", "line", "reason")
 
 
 MALFORMED_TRADE_RECORDS_SQL = (
@@ -237,7 +258,7 @@ def rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 10000)
 
 def tumbling_window(spark: SparkSession, tables_dir: str, duration_seconds: int = windows.HOUR) -> DataFrame:
     """Every timed trade with its epoch-aligned window."""
-    return windows.tumbling_window(_trades(spark, tables_dir), duration_seconds)
+    return windows.tumbling_window(_trades(spark, tables_dir, columns=["trans_id", "ts", "stock"]), duration_seconds)
 
 
 TUMBLING_WINDOW_SQL = _STANDARD_TRADES_SQL + """
@@ -248,7 +269,7 @@ FROM trades WHERE ts IS NOT NULL"""
 
 def hourly_stock_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest price, highest price and total volume per stock and event-time hour."""
-    return stats.hourly_stats(_trades(spark, tables_dir))
+    return stats.hourly_stats(_trades(spark, tables_dir, columns=_STATS_INPUT))
 
 
 HOURLY_STOCK_STATS_SQL = _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + "\nSELECT * FROM hourly"
@@ -256,7 +277,7 @@ HOURLY_STOCK_STATS_SQL = _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + "\
 
 def hourly_stock_stats_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly statistics over legacy-time trades."""
-    return stats.hourly_stats(_trades(spark, tables_dir, "legacy"))
+    return stats.hourly_stats(_trades(spark, tables_dir, "legacy", _STATS_INPUT))
 
 
 HOURLY_STOCK_STATS_LEGACY_SQL = _LEGACY_TRADES_SQL + "," + _hourly_sql("trades") + "\nSELECT * FROM hourly"
@@ -269,7 +290,7 @@ def stock_stats_by_duration(
     spark: SparkSession, tables_dir: str, duration_seconds: int = QUARTER_HOUR
 ) -> DataFrame:
     """Statistics per stock in tumbling windows of any whole number of seconds."""
-    return stats.window_stats(_trades(spark, tables_dir), duration_seconds)
+    return stats.window_stats(_trades(spark, tables_dir, columns=_STATS_INPUT), duration_seconds)
 
 
 STOCK_STATS_BY_QUARTER_HOUR_SQL = _STANDARD_TRADES_SQL + f""",
@@ -297,8 +318,8 @@ def hourly_stats_backfill_and_live(spark: SparkSession, tables_dir: str) -> Data
     The two trade inputs are unioned before one aggregate, so each side is
     partially aggregated in its own tasks and there is a single shuffle.
     """
-    archived = tables.trade_archive(spark, tables_dir).select(*TRADE_COLUMNS)
-    live = _trades(spark, tables_dir)
+    archived = tables.trade_archive(spark, tables_dir).select(*_STATS_INPUT)
+    live = _trades(spark, tables_dir, columns=_STATS_INPUT)
     return stats.hourly_stats(archived.unionByName(live))
 
 

@@ -39,13 +39,16 @@ def write_archive(trades: DataFrame, path: str, rows_per_file: int = DEFAULT_ROW
     sizes = rows.groupBy(F.col("stock").alias("_stock")).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("files")
     )
-    n_stocks = sizes.count()
+    # The per-stock table is used for its totals and in the join, so it is
+    # computed once and kept; it has one row per stock code.
+    cached = sizes = sizes.persist()
+    totals = sizes.agg(F.count(F.lit(1)).alias("stocks"), F.sum("files").alias("files")).first()
+    n_stocks, total_files = int(totals["stocks"]), max(1, int(totals["files"] or 1))
     if n_stocks <= BROADCAST_STOCK_LIMIT:
         sizes = F.broadcast(sizes)
     bucket = F.pmod(F.xxhash64(*TRADE_COLUMNS), F.col("files"))
     spread = rows.join(sizes, F.col("stock").eqNullSafe(F.col("_stock")), "inner") \
         .select(*TRADE_COLUMNS, bucket.alias("bucket"))
-    total_files = max(1, int(sizes.agg(F.sum("files")).first()[0] or 1))
     (
         spread.repartition(total_files, "stock", "bucket")
         .drop("bucket")
@@ -53,6 +56,7 @@ def write_archive(trades: DataFrame, path: str, rows_per_file: int = DEFAULT_ROW
         .partitionBy("stock")
         .parquet(path)
     )
+    cached.unpersist()
 
 
 def archive_stream(
