@@ -160,3 +160,12 @@ def test_legacy_merges_months(spark):
              "3,2026-03-16 12:20:00,A,s,b,3,4"]
     rows = sorted((r["window_start"], r["volume"]) for r in hourly_stats(_trades(spark, lines, "legacy")).collect())
     assert rows == [(dt.datetime(2026, 1, 16, 0, 0), 4), (dt.datetime(2026, 1, 16, 15, 0), 3)]
+
+
+def test_messages_render_utc_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = _messages(spark, GOLDEN, "standard")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == ("AAA 2017-08-16 15:00:00.0 2017-08-16 16:00:00.0", "15|AAA|10.0|15.0|180")

@@ -13,6 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # Reliable checkpoints cut the lineage of report upserts; let Spark delete
+    # them once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # State store for long-running stateful streams: RocksDB keeps state off the
