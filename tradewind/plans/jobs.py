@@ -132,7 +132,11 @@ _LEGACY_TRADES_SQL = (
 _DROP_TRADES_SQL = (
     "WITH" + _parsed_sql("trade_drops", "file_name, line_no, file_mtime", _STANDARD_TS_SQL) + "," + _TRADES_SQL
 )
-_ARCHIVE_HOURLY_SQL = "WITH" + _hourly_sql("trade_archive", "archive_hourly")
+_ARCHIVE_TRADES_SQL = """
+archive_trades AS (
+  SELECT trans_id, timezone('UTC', ts) AS ts, stock, seller, buyer, price, volume FROM trade_archive
+)"""
+_ARCHIVE_HOURLY_SQL = "WITH" + _ARCHIVE_TRADES_SQL + "," + _hourly_sql("archive_trades", "archive_hourly")
 _CHANGELOG_LATEST_SQL = """
 latest AS (
   SELECT decode(key) AS key, arg_max(decode(value), "offset") AS value FROM stats_changelog GROUP BY 1
@@ -252,6 +256,22 @@ def rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 10000)
     return batches.capped_batch_counts(tables.trade_messages(spark, tables_dir), cap)
 
 
+RATE_LIMITED_INGEST_SQL = """
+WITH records AS (SELECT DISTINCT topic, "partition", "offset" FROM trade_messages),
+parts AS (SELECT topic, "partition", min("offset") AS first_offset FROM records GROUP BY 1, 2),
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY topic, "partition") - 1 AS pidx, count(*) OVER () AS p FROM parts
+),
+sized AS (SELECT *, greatest(10000 // p, 1) AS q FROM numbered),
+grouped AS (SELECT *, greatest(least(p, 10000 // q), 1) AS g FROM sized),
+planned AS (
+  SELECT floor((r."offset" - s.first_offset) / s.q) * ceil(s.p / s.g) + floor(s.pidx / s.g) AS b
+  FROM records r JOIN grouped s USING (topic, "partition")
+)
+SELECT CAST(row_number() OVER (ORDER BY b) - 1 AS BIGINT) AS batch_id, count(*) AS records
+FROM planned GROUP BY b"""
+
+
 # --------------------------------------------------------------------------
 # Windows and statistics
 # --------------------------------------------------------------------------
@@ -323,9 +343,9 @@ def hourly_stats_backfill_and_live(spark: SparkSession, tables_dir: str) -> Data
     return stats.hourly_stats(archived.unionByName(live))
 
 
-HOURLY_STATS_BACKFILL_AND_LIVE_SQL = _STANDARD_TRADES_SQL + """,
+HOURLY_STATS_BACKFILL_AND_LIVE_SQL = _STANDARD_TRADES_SQL + "," + _ARCHIVE_TRADES_SQL + """,
 both_trades AS (
-  SELECT trans_id, ts, stock, seller, buyer, price, volume FROM trade_archive
+  SELECT * FROM archive_trades
   UNION ALL SELECT * FROM trades
 )""" + "," + _hourly_sql("both_trades") + "\nSELECT * FROM hourly"
 
@@ -450,8 +470,8 @@ def changelog_archive_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return reconcile.changelog_vs_archive(published, expected)
 
 
-CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + _hourly_sql(
-    "trade_archive", "archive_hourly"
+CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + _ARCHIVE_TRADES_SQL + "," + _hourly_sql(
+    "archive_trades", "archive_hourly"
 ) + """
 SELECT coalesce(p.stock, a.stock) AS stock, coalesce(p.window_start, a.window_start) AS window_start,
        p.min_price AS published_min, p.max_price AS published_max, p.volume AS published_volume,
@@ -558,3 +578,12 @@ def archive_trades_of_stock(spark: SparkSession, archive_path: str, stock: str)
     from tradewind.sources.archive import read_archive_stock
 
     return read_archive_stock(spark, archive_path, stock)
+
+
+# The archive's rows of its most traded code (ties broken by code).
+BUSIEST_STOCK_ARCHIVE_ROWS_SQL = """
+WITH busiest AS (
+  SELECT stock FROM trade_archive WHERE stock IS NOT NULL GROUP BY stock ORDER BY count(*) DESC, stock LIMIT 1
+)
+SELECT a.trans_id, a.ts, a.stock, a.seller, a.buyer, a.price, a.volume
+FROM trade_archive a JOIN busiest b ON a.stock = b.stock"""

@@ -15,6 +15,14 @@ from pyspark.sql import types as T
 
 from tradewind.functions.render import message_key, message_value
 from tradewind.operators.changelog import changelog_messages
+from tradewind.plans.jobs import (
+    _DROP_TRADES_SQL,
+    _MESSAGES_SELECT_SQL,
+    _STANDARD_TS_SQL,
+    _hourly_sql,
+    _parsed_sql,
+    _upsert_select,
+)
 from tradewind.schemas import DROP_LINE, MESSAGE, STATS
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, last_message_per_key
@@ -141,6 +149,86 @@ def ingest_landed_files(lines: DataFrame, work_dir: str) -> DataFrame:
     )
 
 
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the streaming jobs over a feed of one micro-batch
+# per UTC publish day. A group's values after batch d are those of all its
+# trades published on day d or before.
+# --------------------------------------------------------------------------
+
+_DAY_FEED_SQL = """WITH
+records AS (
+  SELECT * FROM trade_messages
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "offset") = 1
+),
+record_lines AS (
+  SELECT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS batch_day,
+         decode(value) AS line
+  FROM records
+),""" + _parsed_sql("record_lines", 'topic, "partition", "offset", batch_day', _STANDARD_TS_SQL) + """,
+day_trades AS (
+  SELECT batch_day, ts, stock, price, volume FROM parsed WHERE reason IS NULL AND ts IS NOT NULL
+),
+days AS (SELECT DISTINCT batch_day FROM record_lines),
+snapshots AS (
+  SELECT d.batch_day, t.stock, date_trunc('hour', t.ts) AS window_start,
+         date_trunc('hour', t.ts) + INTERVAL 1 HOUR AS window_end,
+         min(t.price) AS min_price, max(t.price) AS max_price, CAST(sum(t.volume) AS BIGINT) AS volume,
+         count(*) FILTER (WHERE t.batch_day = d.batch_day) AS added,
+         count(*) FILTER (WHERE t.batch_day < d.batch_day) AS earlier,
+         min(t.price) FILTER (WHERE t.batch_day < d.batch_day) AS prev_min_price,
+         max(t.price) FILTER (WHERE t.batch_day < d.batch_day) AS prev_max_price,
+         CAST(sum(t.volume) FILTER (WHERE t.batch_day < d.batch_day) AS BIGINT) AS prev_volume
+  FROM days d JOIN day_trades t ON t.batch_day <= d.batch_day
+  GROUP BY 1, 2, 3, 4
+)"""
+
+COMPLETE_SNAPSHOTS_SQL = _DAY_FEED_SQL + """
+SELECT batch_day, stock, window_start, window_end, min_price, max_price, volume FROM snapshots"""
+
+INCREMENTAL_UPDATES_SQL = _DAY_FEED_SQL + """
+SELECT batch_day, stock, window_start, window_end, min_price, max_price, volume FROM snapshots
+WHERE added > 0"""
+
+LATE_TRADE_REVISIONS_SQL = _DAY_FEED_SQL + """
+SELECT batch_day, stock, window_start, prev_min_price, prev_max_price, prev_volume,
+       min_price, max_price, volume, CAST(added AS BIGINT) AS late_trades
+FROM snapshots WHERE added > 0 AND earlier > 0"""
+
+CHANGELOG_BATCHES_SQL = _DAY_FEED_SQL + """
+SELECT batch_day, stock || ' ' || strftime(window_start, '%Y-%m-%d %H:%M:%S') || '.0 '
+       || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' AS key,
+       CAST(hour(window_start) AS VARCHAR) || '|' || stock || '|' || CAST(min_price AS VARCHAR)
+       || '|' || CAST(max_price AS VARCHAR) || '|' || CAST(volume AS VARCHAR) AS value
+FROM snapshots"""
+
+# Touched groups reduced to report keys batch by batch (latest window of the
+# batch), applied in batch order with no window guard: the last write wins.
+LAST_WRITE_WINS_REPORT_SQL = _DAY_FEED_SQL + """,
+touched AS (
+  SELECT batch_day, stock, window_start, min_price, max_price, volume FROM snapshots WHERE added > 0
+  QUALIFY row_number() OVER (PARTITION BY batch_day, stock, hour(window_start) ORDER BY window_start DESC) = 1
+),
+last_write AS (
+  SELECT * FROM touched
+  QUALIFY row_number() OVER (PARTITION BY stock, hour(window_start) ORDER BY batch_day DESC) = 1
+),
+report AS (
+  SELECT CAST(hour(window_start) AS TINYINT) AS "Hour", stock AS "Stock",
+         CAST(min_price AS DECIMAL(10,6)) AS "Min", CAST(max_price AS DECIMAL(10,6)) AS "Max",
+         CAST(volume AS INTEGER) AS "Volume"
+  FROM last_write
+)""" + _upsert_select("report")
+
+# One file per batch, in (landing time, name) order.
+FILE_BATCHES_SQL = """
+WITH files AS (SELECT file_name, min(file_mtime) AS landed, count(*) AS n FROM trade_drops GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY landed, file_name) - 1 AS BIGINT) AS batch_id,
+       CAST(1 AS BIGINT) AS files, n AS lines
+FROM files"""
+
+DROP_CHANGELOG_SQL = _DROP_TRADES_SQL + "," + _hourly_sql("trades") + _MESSAGES_SELECT_SQL.format(source="hourly")
+
+
 __all__ = [
     "MESSAGE",
     "app_changelog",
