@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import diff, duck_rows, duckdb_views, spark_rows
 from tradewind.plans import jobs
+from tradewind.sinks.report_store import ParquetReportStore
 
 PAIRS = [
     ("read_trade_topic", jobs.READ_TRADE_TOPIC_SQL),
@@ -63,7 +64,7 @@ def test_upsert_jobs_equal_reference_sql(spark, sf_small, work_dir):
         ("rebuild_report_from_archive", jobs.REBUILT_REPORT_FROM_ARCHIVE_SQL),
     ]:
         store = os.path.join(work_dir, name)
-        jobs.tables.hour_report(spark, sf_small).write.parquet(store)
+        ParquetReportStore.create(spark, store, jobs.tables.hour_report(spark, sf_small))
         got = spark_rows(getattr(jobs, name)(spark, sf_small, store))
         want = duck_rows(con, sql)
         assert got == want, name + "\n" + diff(got, want)

@@ -19,8 +19,7 @@ def _incoming(spark, ws, volume, stock="AAA", hour=15):
 
 def _store(spark, work_dir, rows=()):
     path = os.path.join(work_dir, "report")
-    spark.createDataFrame(list(rows), REPORT).write.parquet(path)
-    return ParquetReportStore(spark, path)
+    return ParquetReportStore.create(spark, path, spark.createDataFrame(list(rows), REPORT))
 
 
 def _volume(store, stock="AAA", hour=15):
@@ -70,3 +69,17 @@ def test_merge_sql_text():
     mysql = jdbc_upsert_sql("report", "report_staging", "mysql", guard=False)
     assert "ON DUPLICATE KEY UPDATE t.`Min` = s.`Min`" in mysql
     assert "WindowStart" not in mysql
+
+
+def test_versions_and_failed_write(spark, work_dir):
+    store = _store(spark, work_dir, [(1, "X", Decimal("1.000000"), None, 5)])
+    for v in range(4):
+        store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 10 + v))
+    names = sorted(os.listdir(store.path))
+    # The first version is kept (the store did not write it in this run's upserts
+    # beyond creating it); only the newest two written versions remain.
+    assert names == ["v00000000", "v00000003", "v00000004"]
+    os.makedirs(os.path.join(store.path, "v00000005"))  # an uncommitted version
+    assert _volume(store) == 13
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 20))
+    assert _volume(store) == 20 and "v00000006" in os.listdir(store.path)

@@ -119,10 +119,9 @@ def test_app_report_mode(spark, landing, work_dir):
     path = os.path.join(work_dir, "report")
     from decimal import Decimal
 
-    spark.createDataFrame([(15, "AAA", Decimal(0), Decimal(0), 1), (3, "OLD", Decimal(1), None, None)],
-                          "Hour tinyint, Stock string, Min decimal(10,6), "
-                          "Max decimal(10,6), Volume int").write.parquet(path)
-    store = ParquetReportStore(spark, path)
+    rows = spark.createDataFrame([(15, "AAA", Decimal(0), Decimal(0), 1), (3, "OLD", Decimal(1), None, None)],
+                                 "Hour tinyint, Stock string, Min decimal(10,6), Max decimal(10,6), Volume int")
+    store = ParquetReportStore.create(spark, path, rows)
     jobs.run_app(_app(spark, landing, work_dir, "JDBC", store))
     got = _rows(store.read(), ["Hour", "Stock", "Volume"])
     assert got == [(3, "OLD", None), (15, "AAA", 100), (15, "BBB", 410), (20, "AAA", 85)]

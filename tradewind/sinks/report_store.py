@@ -4,8 +4,8 @@ In production the report is a SQL table keyed by (Stock, Hour). The upsert
 there stages the incoming rows with Spark's JDBC writer and merges them in
 one set-based statement (``jdbc_upsert_sql`` gives the text for ANSI
 ``MERGE`` databases and for MySQL). ``ParquetReportStore`` keeps the same
-table as a Parquet directory, for clusters without a database and for tests;
-it applies the same merge with Spark.
+table as versioned Parquet folders, for clusters without a database and for
+tests; it applies the same merge with Spark.
 
 Every stored row carries ``WindowStart``, the start of the window that last
 wrote it, so a guarded upsert never lets an older day overwrite a newer one.
@@ -15,6 +15,8 @@ Rows stored before the engine (five columns only) read back with a null
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tradewind.operators.report import report_only, upsert_rows
@@ -22,34 +24,86 @@ from tradewind.schemas import REPORT_COLUMNS, STORED_REPORT
 
 
 class ParquetReportStore:
-    """A report table kept as a Parquet directory."""
+    """A report table kept as numbered versions (``v00000000``, ...) under one folder.
+
+    Each upsert reads the current version and writes the merged table as the
+    next version, so readers always see a complete table, a failed write
+    leaves the current version untouched (a version counts once Spark has
+    committed it), and no file the store did not write is ever removed.
+    Versions this store object wrote earlier in the same run are pruned down
+    to the newest ``keep`` of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    VERSION = re.compile(r"v(\d{8})")
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
+        self.keep = max(1, keep)
+        self._written: list[str] = []
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, rows: DataFrame, keep: int = 2) -> "ParquetReportStore":
+        """Start a store at an empty ``path`` whose first version holds ``rows``."""
+        store = cls(spark, path, keep)
+        if store._versions():
+            raise ValueError(f"a report store already exists at {path}")
+        cols = [c for c in STORED_REPORT.fieldNames() if c in rows.columns]
+        rows.select(*cols).write.mode("errorifexists").parquet(store._version_path(0))
+        return store
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self) -> list[tuple[int, bool]]:
+        """(number, committed) of every version folder."""
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            m = self.VERSION.fullmatch(status.getPath().getName())
+            if m and status.isDirectory():
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                found.append((int(m.group(1)), bool(done)))
+        return sorted(found)
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/v{number:08d}"
+
+    def current_path(self) -> str:
+        committed = [n for n, done in self._versions() if done]
+        if not committed:
+            raise FileNotFoundError(f"no committed report version under {self.path}")
+        return self._version_path(committed[-1])
 
     def read_stored(self) -> DataFrame:
-        """All stored columns, ``WindowStart`` included."""
-        return self.spark.read.schema(STORED_REPORT).parquet(self.path)
+        """All stored columns, ``WindowStart`` included (null where never written)."""
+        return self.spark.read.schema(STORED_REPORT).parquet(self.current_path())
 
     def read(self) -> DataFrame:
-        """The five report columns."""
+        """The five report columns of the current version."""
         return report_only(self.read_stored())
 
     def upsert(self, incoming: DataFrame, guard: bool = True) -> None:
-        """Upsert report rows (optionally with ``WindowStart``) into the table.
+        """Upsert report rows (optionally with ``WindowStart``) as a new version.
 
-        The merged table is materialised in the session's reliable checkpoint
-        directory before the table is replaced, so the rewrite never reads
-        the files it is replacing. A failed write raises and fails the batch;
-        rerunning the same upsert leaves the table unchanged.
+        A failed write raises and fails the batch; rerunning the same upsert
+        gives a version equal to the current one.
         """
-        if self.spark.sparkContext.getCheckpointDir() is None:
-            raise RuntimeError(
-                "the report upsert needs a reliable checkpoint directory; set spark.checkpoint.dir"
-            )
-        merged = upsert_rows(self.read_stored(), incoming, guard=guard).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(self.path)
+        merged = upsert_rows(self.read_stored(), incoming, guard=guard)
+        number = max((n for n, _ in self._versions()), default=-1) + 1
+        target = self._version_path(number)
+        merged.write.mode("errorifexists").parquet(target)
+        self._written.append(target)
+        self._prune()
+
+    def _prune(self) -> None:
+        jvm, _, fs = self._fs()
+        while len(self._written) > self.keep:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
 
 
 def _quote(name: str) -> str:
