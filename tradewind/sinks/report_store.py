@@ -194,3 +194,27 @@ def jdbc_upsert(
             stmt.close()
     finally:
         conn.close()
+
+
+class JdbcReportStore:
+    """The report as a SQL table reached over JDBC, with the same interface as the Parquet store.
+
+    ``upsert`` stages rows and merges them in one statement (``jdbc_upsert``);
+    ``read`` reads the table back. With ``guard`` the table needs a
+    ``WindowStart`` column; without it the original five-column table works
+    and the last write wins.
+    """
+
+    def __init__(self, spark: SparkSession, url: str, table: str, properties: dict[str, str],
+                 dialect: str = "ansi"):
+        self.spark = spark
+        self.url = url
+        self.table = table
+        self.properties = dict(properties)
+        self.dialect = dialect
+
+    def upsert(self, incoming: DataFrame, guard: bool = True) -> None:
+        jdbc_upsert(incoming, self.url, self.table, self.properties, self.dialect, guard)
+
+    def read(self) -> DataFrame:
+        return report_only(self.spark.read.jdbc(self.url, self.table, properties=self.properties))
