@@ -180,16 +180,14 @@ def _trades(
 ) -> DataFrame:
     """Well-formed trades of the topic, each record once, with only ``columns``.
 
-    Lines are parsed before copies are dropped, so the dedupe shuffle carries
-    only the typed columns a job needs (and only well-formed records) rather
-    than whole payloads. Copies are identical records, so their parsed rows
-    are identical too and ``distinct`` over the record id and these columns
-    is exact.
+    Copies are dropped first, by a shuffle keyed by the record id that carries
+    only the id and the payload; lines are then parsed in the post-shuffle
+    tasks. That spreads the parsing over the shuffle partitions whatever the
+    input layout (a dump in one unsplittable file parses in parallel too),
+    and the aggregates that follow are partial before their own shuffles.
     """
     cols = list(columns or TRADE_COLUMNS)
-    parsed = parse.parse_records(tables.trade_messages(spark, tables_dir), time_mode)
-    valid = parsed.where(F.col("reason").isNull())
-    return distinct_records(valid, cols).select(*cols)
+    return parse.well_formed(parse.parse_records(_records(spark, tables_dir), time_mode)).select(*cols)
 
 
 _STATS_INPUT = ["ts", "stock", "price", "volume"]
@@ -240,9 +238,7 @@ PARSED_TRADES_LEGACY_SQL = _LEGACY_TRADES_SQL + "\nSELECT * FROM trades"
 
 def malformed_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: every record that cannot become a trade, with its first reason."""
-    parsed = parse.parse_records(tables.trade_messages(spark, tables_dir))
-    bad = parsed.where(F.col("reason").isNotNull())
-    return distinct_records(bad, ["line", "reason"]).select("topic", "partition", "offset", "line", "reason")
+    return parse.malformed_records(_records(spark, tables_dir))
 
 
 MALFORMED_TRADE_RECORDS_SQL = (
