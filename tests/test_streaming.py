@@ -133,3 +133,21 @@ def test_unknown_mode_starts_nothing(spark, landing, work_dir):
         app.run()
     assert not os.path.exists(os.path.join(work_dir, "checkpoints"))
     assert spark.streams.active == []
+
+
+def test_report_mode_restart_equals_unbroken_run(spark, work_dir):
+    from decimal import Decimal
+
+    def run(folder, parts):
+        landing = os.path.join(folder, "landing")
+        rows = spark.createDataFrame([(15, "AAA", Decimal(0), Decimal(0), 1)],
+                                     "Hour tinyint, Stock string, Min decimal(10,6), Max decimal(10,6), Volume int")
+        store = ParquetReportStore.create(spark, os.path.join(folder, "report"), rows)
+        for part in parts:
+            _land(spark, landing, part)
+            jobs.run_app(_app(spark, landing, folder, "jdbc", store))
+        return _rows(store.read(), ["Hour", "Stock", "Min", "Max", "Volume"])
+
+    unbroken = run(os.path.join(work_dir, "a"), [[0, 1, 2, 3]])
+    restarted = run(os.path.join(work_dir, "b"), [[0, 1], [2, 3]])
+    assert restarted == unbroken
