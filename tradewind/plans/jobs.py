@@ -35,19 +35,19 @@ _KEY = (
     r" ([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\.0$"
 )
 
-_STANDARD_TS_SQL = (
+STANDARD_TIME_SQL = (
     "CASE WHEN y BETWEEN 1 AND 9999 AND mo BETWEEN 1 AND 12 AND d BETWEEN 1 AND 31"
     " AND h BETWEEN 0 AND 23 AND mi BETWEEN 0 AND 59 AND s BETWEEN 0 AND 59"
     " AND d <= day(last_day(make_date(CAST(y AS INT), CAST(mo AS INT), 1)))"
     " THEN make_timestamp(y, mo, d, h, mi, CAST(s AS DOUBLE)) END"
 )
-_LEGACY_TS_SQL = (
+LEGACY_TIME_SQL = (
     "CASE WHEN y BETWEEN 1 AND 9999 THEN make_timestamp(y, 1, 1, 0, 0, 0)"
     " + to_seconds((d - 1) * 86400 + (CASE WHEN h = 12 THEN 0 ELSE h END) * 3600 + mi * 60 + s) END"
 )
 
 
-def _parsed_sql(source: str, keep: str, ts_sql: str) -> str:
+def parsed_lines_sql(source: str, keep: str, ts_sql: str) -> str:
     """CTEs ending in ``parsed``: keep columns, line, trade columns and reason."""
     return f"""
 split_lines AS (
@@ -93,7 +93,7 @@ trades AS (
 )"""
 
 
-def _hourly_sql(source: str, name: str = "hourly") -> str:
+def hourly_stats_sql(source: str, name: str = "hourly") -> str:
     return f"""
 {name} AS (
   SELECT stock, date_trunc('hour', ts) AS window_start,
@@ -114,7 +114,7 @@ def _report_sql(source: str, name: str = "report") -> str:
 )"""
 
 
-_MESSAGES_SELECT_SQL = """
+MESSAGES_SELECT_SQL = """
 SELECT stock || ' ' || strftime(window_start, '%Y-%m-%d %H:%M:%S') || '.0 '
        || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' AS key,
        CAST(hour(window_start) AS VARCHAR) || '|' || stock || '|' || CAST(min_price AS VARCHAR)
@@ -122,21 +122,21 @@ SELECT stock || ' ' || strftime(window_start, '%Y-%m-%d %H:%M:%S') || '.0 '
 FROM {source}"""
 
 _STANDARD_TRADES_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + _parsed_sql("record_lines", 'topic, "partition", "offset"', _STANDARD_TS_SQL)
+    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
     + "," + _TRADES_SQL
 )
 _LEGACY_TRADES_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + _parsed_sql("record_lines", 'topic, "partition", "offset"', _LEGACY_TS_SQL)
+    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', LEGACY_TIME_SQL)
     + "," + _TRADES_SQL
 )
-_DROP_TRADES_SQL = (
-    "WITH" + _parsed_sql("trade_drops", "file_name, line_no, file_mtime", _STANDARD_TS_SQL) + "," + _TRADES_SQL
+DROP_TRADES_SQL = (
+    "WITH" + parsed_lines_sql("trade_drops", "file_name, line_no, file_mtime", STANDARD_TIME_SQL) + "," + _TRADES_SQL
 )
 _ARCHIVE_TRADES_SQL = """
 archive_trades AS (
   SELECT trans_id, timezone('UTC', ts) AS ts, stock, seller, buyer, price, volume FROM trade_archive
 )"""
-_ARCHIVE_HOURLY_SQL = "WITH" + _ARCHIVE_TRADES_SQL + "," + _hourly_sql("archive_trades", "archive_hourly")
+_ARCHIVE_HOURLY_SQL = "WITH" + _ARCHIVE_TRADES_SQL + "," + hourly_stats_sql("archive_trades", "archive_hourly")
 _CHANGELOG_LATEST_SQL = """
 latest AS (
   SELECT decode(key) AS key, arg_max(decode(value), "offset") AS value FROM stats_changelog GROUP BY 1
@@ -242,7 +242,7 @@ def malformed_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MALFORMED_TRADE_RECORDS_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + _parsed_sql("record_lines", 'topic, "partition", "offset"', _STANDARD_TS_SQL)
+    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
     + '\nSELECT topic, "partition", "offset", line, reason FROM parsed WHERE reason IS NOT NULL'
 )
 
@@ -288,7 +288,7 @@ def hourly_stock_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.hourly_stats(_trades(spark, tables_dir, columns=_STATS_INPUT))
 
 
-HOURLY_STOCK_STATS_SQL = _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + "\nSELECT * FROM hourly"
+HOURLY_STOCK_STATS_SQL = _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "\nSELECT * FROM hourly"
 
 
 def hourly_stock_stats_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ def hourly_stock_stats_legacy(spark: SparkSession, tables_dir: str) -> DataFrame
     return stats.hourly_stats(_trades(spark, tables_dir, "legacy", _STATS_INPUT))
 
 
-HOURLY_STOCK_STATS_LEGACY_SQL = _LEGACY_TRADES_SQL + "," + _hourly_sql("trades") + "\nSELECT * FROM hourly"
+HOURLY_STOCK_STATS_LEGACY_SQL = _LEGACY_TRADES_SQL + "," + hourly_stats_sql("trades") + "\nSELECT * FROM hourly"
 
 # Window length of the registered stock_stats_by_duration job: 15 minutes.
 QUARTER_HOUR = 900
@@ -343,7 +343,7 @@ HOURLY_STATS_BACKFILL_AND_LIVE_SQL = _STANDARD_TRADES_SQL + "," + _ARCHIVE_TRADE
 both_trades AS (
   SELECT * FROM archive_trades
   UNION ALL SELECT * FROM trades
-)""" + "," + _hourly_sql("both_trades") + "\nSELECT * FROM hourly"
+)""" + "," + hourly_stats_sql("both_trades") + "\nSELECT * FROM hourly"
 
 
 # --------------------------------------------------------------------------
@@ -356,7 +356,7 @@ def changelog_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHANGELOG_MESSAGES_SQL = (
-    _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + _MESSAGES_SELECT_SQL.format(source="hourly")
+    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + MESSAGES_SELECT_SQL.format(source="hourly")
 )
 
 
@@ -366,7 +366,7 @@ def changelog_messages_legacy(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 CHANGELOG_MESSAGES_LEGACY_SQL = (
-    _LEGACY_TRADES_SQL + "," + _hourly_sql("trades") + _MESSAGES_SELECT_SQL.format(source="hourly")
+    _LEGACY_TRADES_SQL + "," + hourly_stats_sql("trades") + MESSAGES_SELECT_SQL.format(source="hourly")
 )
 
 
@@ -406,7 +406,7 @@ def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPORT_ROWS_SQL = (
-    _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
+    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
 )
 
 
@@ -416,11 +416,11 @@ def report_rows_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPORT_ROWS_LEGACY_SQL = (
-    _LEGACY_TRADES_SQL + "," + _hourly_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
+    _LEGACY_TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
 )
 
 
-def _upsert_select(incoming: str) -> str:
+def upsert_select_sql(incoming: str) -> str:
     return f"""
 SELECT * FROM {incoming}
 UNION ALL
@@ -429,13 +429,13 @@ WHERE NOT EXISTS (SELECT 1 FROM {incoming} i WHERE i."Stock" = h."Stock" AND i."
 
 
 REPORT_UPSERT_SQL = (
-    _STANDARD_TRADES_SQL + "," + _hourly_sql("trades") + "," + _report_sql("hourly") + _upsert_select("report")
+    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + upsert_select_sql("report")
 )
 CHANGELOG_REPORT_UPSERT_SQL = (
-    "WITH" + _CHANGELOG_STATS_SQL + "," + _report_sql("published_stats") + _upsert_select("report")
+    "WITH" + _CHANGELOG_STATS_SQL + "," + _report_sql("published_stats") + upsert_select_sql("report")
 )
 REBUILT_REPORT_FROM_ARCHIVE_SQL = (
-    _ARCHIVE_HOURLY_SQL + "," + _report_sql("archive_hourly") + _upsert_select("report")
+    _ARCHIVE_HOURLY_SQL + "," + _report_sql("archive_hourly") + upsert_select_sql("report")
 )
 
 
@@ -466,7 +466,7 @@ def changelog_archive_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return reconcile.changelog_vs_archive(published, expected)
 
 
-CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + _ARCHIVE_TRADES_SQL + "," + _hourly_sql(
+CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + _ARCHIVE_TRADES_SQL + "," + hourly_stats_sql(
     "archive_trades", "archive_hourly"
 ) + """
 SELECT coalesce(p.stock, a.stock) AS stock, coalesce(p.window_start, a.window_start) AS window_start,
@@ -502,7 +502,7 @@ def parse_drop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.well_formed(_parsed_drops(spark, tables_dir))
 
 
-PARSED_DROP_LINES_SQL = _DROP_TRADES_SQL + "\nSELECT * FROM trades"
+PARSED_DROP_LINES_SQL = DROP_TRADES_SQL + "\nSELECT * FROM trades"
 
 
 def malformed_drop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -511,7 +511,7 @@ def malformed_drop_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MALFORMED_DROP_LINES_SQL = (
-    "WITH" + _parsed_sql("trade_drops", "file_name, line_no, file_mtime", _STANDARD_TS_SQL)
+    "WITH" + parsed_lines_sql("trade_drops", "file_name, line_no, file_mtime", STANDARD_TIME_SQL)
     + "\nSELECT file_name, line_no, line, reason FROM parsed WHERE reason IS NOT NULL"
 )
 
@@ -521,7 +521,7 @@ def hourly_stats_from_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.hourly_stats(parse_drop_lines(spark, tables_dir))
 
 
-HOURLY_STATS_FROM_DROPS_SQL = _DROP_TRADES_SQL + "," + _hourly_sql("trades") + "\nSELECT * FROM hourly"
+HOURLY_STATS_FROM_DROPS_SQL = DROP_TRADES_SQL + "," + hourly_stats_sql("trades") + "\nSELECT * FROM hourly"
 
 
 # --------------------------------------------------------------------------

@@ -16,14 +16,14 @@ from pyspark.sql import types as T
 from tradewind.functions.render import message_key, message_value
 from tradewind.operators.changelog import changelog_messages
 from tradewind.plans.jobs import (
-    _DROP_TRADES_SQL,
-    _MESSAGES_SELECT_SQL,
-    _STANDARD_TS_SQL,
-    _hourly_sql,
-    _parsed_sql,
-    _upsert_select,
+    DROP_TRADES_SQL,
+    MESSAGES_SELECT_SQL,
+    STANDARD_TIME_SQL,
+    hourly_stats_sql,
+    parsed_lines_sql,
+    upsert_select_sql,
 )
-from tradewind.schemas import DROP_LINE, MESSAGE, STATS
+from tradewind.schemas import DROP_LINE, STATS
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, last_message_per_key
 from tradewind.sources.archive import read_archive
@@ -164,7 +164,7 @@ record_lines AS (
   SELECT topic, "partition", "offset", CAST(timezone('UTC', "timestamp") AS DATE) AS batch_day,
          decode(value) AS line
   FROM records
-),""" + _parsed_sql("record_lines", 'topic, "partition", "offset", batch_day', _STANDARD_TS_SQL) + """,
+),""" + parsed_lines_sql("record_lines", 'topic, "partition", "offset", batch_day', STANDARD_TIME_SQL) + """,
 day_trades AS (
   SELECT batch_day, ts, stock, price, volume FROM parsed WHERE reason IS NULL AND ts IS NOT NULL
 ),
@@ -217,7 +217,7 @@ report AS (
          CAST(min_price AS DECIMAL(10,6)) AS "Min", CAST(max_price AS DECIMAL(10,6)) AS "Max",
          CAST(volume AS INTEGER) AS "Volume"
   FROM last_write
-)""" + _upsert_select("report")
+)""" + upsert_select_sql("report")
 
 # One file per batch, in (landing time, name) order.
 FILE_BATCHES_SQL = """
@@ -226,11 +226,10 @@ SELECT CAST(row_number() OVER (ORDER BY landed, file_name) - 1 AS BIGINT) AS bat
        CAST(1 AS BIGINT) AS files, n AS lines
 FROM files"""
 
-DROP_CHANGELOG_SQL = _DROP_TRADES_SQL + "," + _hourly_sql("trades") + _MESSAGES_SELECT_SQL.format(source="hourly")
+DROP_CHANGELOG_SQL = DROP_TRADES_SQL + "," + hourly_stats_sql("trades") + MESSAGES_SELECT_SQL.format(source="hourly")
 
 
 __all__ = [
-    "MESSAGE",
     "app_changelog",
     "archive_trade_stream",
     "changelog_batches",
