@@ -35,6 +35,9 @@ PAIRS = [
     ("parse_drop_lines", jobs.PARSED_DROP_LINES_SQL),
     ("malformed_drop_lines", jobs.MALFORMED_DROP_LINES_SQL),
     ("hourly_stats_from_drops", jobs.HOURLY_STATS_FROM_DROPS_SQL),
+    ("quarantine_reason_counts", jobs.QUARANTINE_REASON_COUNTS_SQL),
+    ("republished_trades", jobs.REPUBLISHED_TRADES_SQL),
+    ("rate_limited_ingest", jobs.RATE_LIMITED_INGEST_SQL),
 ]
 
 

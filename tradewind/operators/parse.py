@@ -118,21 +118,22 @@ def decode_payloads(records: DataFrame) -> DataFrame:
     return records.select(decode_utf8(F.col("value")).alias("line"))
 
 
-def parse_records(records: DataFrame, time_mode: str = "standard") -> DataFrame:
+def parse_records(records: DataFrame, time_mode: str = "standard", keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse record values, keeping the record id columns for the quarantine.
 
-    Copies of a record (same topic, partition and offset) are identical, so
-    ``distinct`` over the id and the value counts each record once; it runs
-    as a hash aggregate, partial before its shuffle.
+    Every input row is parsed; drop copies of a record first when the input
+    may hold them (``tradewind.sources.distinct_records`` for tables, the
+    stream's dedupe for streams). ``keep`` names more record columns to carry
+    along.
     """
     lines = records.select(
-        "topic", "partition", "offset", decode_utf8(F.col("value")).alias("line")
+        "topic", "partition", "offset", *keep, decode_utf8(F.col("value")).alias("line")
     )
     return parse_lines(lines, "line", time_mode)
 
 
 def parse_trades(records: DataFrame, time_mode: str = "standard", strict: bool = False) -> DataFrame:
-    """Typed trades of a record table or stream; malformed records are left out."""
+    """Typed trades of records; malformed records are left out (or fail, with ``strict``)."""
     return well_formed(parse_records(records, time_mode), strict=strict)
 
 

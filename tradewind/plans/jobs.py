@@ -247,6 +247,62 @@ MALFORMED_TRADE_RECORDS_SQL = (
 )
 
 
+def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed records per UTC publish day and reason: a feed-quality report.
+
+    One aggregate over the quarantine, keyed by (day, reason), so it is
+    partial in every task and tiny after the shuffle.
+    """
+    parsed = parse.parse_records(
+        distinct_records(tables.trade_messages(spark, tables_dir), ["value", "timestamp"])
+        .withColumn("day", F.to_date(F.to_utc_timestamp("timestamp", F.current_timezone()))),
+        keep=("day",),
+    )
+    return (
+        parsed.where(F.col("reason").isNotNull())
+        .groupBy("day", "reason")
+        .agg(F.count(F.lit(1)).alias("records"))
+    )
+
+
+QUARANTINE_REASON_COUNTS_SQL = (
+    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
+    + """
+SELECT CAST(timezone('UTC', r."timestamp") AS DATE) AS day, p.reason, count(*) AS records
+FROM parsed p JOIN records r USING (topic, "partition", "offset")
+WHERE p.reason IS NOT NULL GROUP BY 1, 2"""
+)
+
+
+def republished_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades published more than once (at different offsets), with the volume counted extra.
+
+    The statistics count every publication, as the feed defines; this report
+    shows how much of each stock's volume comes from repeated publications.
+    Copies of one record are not repeats. The aggregate is keyed by trade id,
+    which spreads evenly.
+    """
+    trades = parse.well_formed(parse.parse_records(_records(spark, tables_dir)))
+    return (
+        trades.groupBy("trans_id")
+        .agg(
+            F.count(F.lit(1)).alias("publications"),
+            F.min("stock").alias("stock"),
+            F.sum("volume").alias("published_volume"),
+            F.min("volume").alias("volume"),
+        )
+        .where(F.col("publications") > 1)
+        .select("trans_id", "stock", "publications", "volume",
+                (F.col("published_volume") - F.col("volume")).alias("extra_volume"))
+    )
+
+
+REPUBLISHED_TRADES_SQL = _STANDARD_TRADES_SQL + """
+SELECT trans_id, min(stock) AS stock, count(*) AS publications, min(volume) AS volume,
+       CAST(sum(volume) - min(volume) AS BIGINT) AS extra_volume
+FROM trades GROUP BY trans_id HAVING count(*) > 1"""
+
+
 def rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 10000) -> DataFrame:
     """Records per micro-batch when the topic backlog is drained at ``cap`` per batch."""
     return batches.capped_batch_counts(tables.trade_messages(spark, tables_dir), cap)
