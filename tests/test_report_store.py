@@ -83,3 +83,16 @@ def test_versions_and_failed_write(spark, work_dir):
     assert _volume(store) == 13
     store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 20))
     assert _volume(store) == 20 and "v00000006" in os.listdir(store.path)
+
+
+def test_failed_upsert_keeps_current_version(spark, work_dir):
+    store = _store(spark, work_dir, [(15, "AAA", Decimal("1.000000"), None, 5)])
+    bad = spark.createDataFrame([(15, "AAA", 99999.0, 1.0, 1)], "Hour tinyint, Stock string, Min double, Max double, Volume int") \
+        .selectExpr("Hour", "Stock", "CAST(raise_error('write failed') AS decimal(10,6)) AS Min",
+                    "CAST(Max AS decimal(10,6)) AS Max", "Volume")
+    import pytest
+
+    with pytest.raises(Exception, match="write failed"):
+        store.upsert(bad)
+    assert sorted(os.listdir(store.path)) == ["v00000000"]
+    assert _volume(store) == 5

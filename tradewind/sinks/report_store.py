@@ -96,7 +96,14 @@ class ParquetReportStore:
         merged = upsert_rows(self.read_stored(), incoming, guard=guard)
         number = max((n for n, _ in self._versions()), default=-1) + 1
         target = self._version_path(number)
-        merged.write.mode("errorifexists").parquet(target)
+        try:
+            merged.write.mode("errorifexists").parquet(target)
+        except Exception:
+            # The half-written version was made by this call; readers skip it
+            # (no commit marker), and it is removed before the error is raised.
+            jvm, _, fs = self._fs()
+            fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
+            raise
         self._written.append(target)
         self._prune()
 
