@@ -151,3 +151,21 @@ def test_report_mode_restart_equals_unbroken_run(spark, work_dir):
     unbroken = run(os.path.join(work_dir, "a"), [[0, 1, 2, 3]])
     restarted = run(os.path.join(work_dir, "b"), [[0, 1], [2, 3]])
     assert restarted == unbroken
+
+
+def test_continuous_run_serves_until_stopped(spark, landing, work_dir):
+    import threading
+
+    app = _app(spark, landing, work_dir)
+    app.processing_time = "1 second"
+    runner = threading.Thread(target=app.run, kwargs={"drain_input": False})
+    runner.start()
+    deadline = time.time() + 120
+    while len(app.queries) < 3 and time.time() < deadline:
+        time.sleep(0.5)
+    app.process_all_available()
+    app.stop()
+    runner.join(timeout=60)
+    assert not runner.is_alive()
+    final = _rows(jobs.app_changelog(spark, os.path.join(work_dir, "topic")), ["key", "value"])
+    assert ("BBB 2017-08-16 15:00:00.0 2017-08-16 16:00:00.0", "15|BBB|2.0|8.0|410") in final

@@ -137,19 +137,16 @@ class TradeApp:
         if drain_input:
             drain(queries)
             return
+        spark = (self.records if self.records is not None else self.lines).sparkSession
         try:
-            while any(q.isActive for q in queries):
+            while True:
                 for q in queries:
                     if q.exception() is not None:
                         raise q.exception()
-                spark = (self.records if self.records is not None else self.lines).sparkSession
-                spark.streams.awaitAnyTermination(1000)
+                if not all(q.isActive for q in queries):
+                    return
+                spark.streams.awaitAnyTermination(timeout=1)
                 spark.streams.resetTerminated()
-                if any(not q.isActive for q in queries):
-                    break
-            for q in queries:
-                if q.exception() is not None:
-                    raise q.exception()
         finally:
             self.stop()
 
