@@ -169,3 +169,17 @@ def test_continuous_run_serves_until_stopped(spark, landing, work_dir):
     assert not runner.is_alive()
     final = _rows(jobs.app_changelog(spark, os.path.join(work_dir, "topic")), ["key", "value"])
     assert ("BBB 2017-08-16 15:00:00.0 2017-08-16 16:00:00.0", "15|BBB|2.0|8.0|410") in final
+
+
+class _FailingStore:
+    """A report store whose writes fail, to show a failed sink stops the application."""
+
+    def upsert(self, incoming, guard=True):
+        raise RuntimeError("report write failed")
+
+
+def test_failed_sink_stops_every_query(spark, landing, work_dir):
+    app = _app(spark, landing, work_dir, "jdbc", _FailingStore())
+    with pytest.raises(Exception, match="report write failed"):
+        app.run()
+    assert all(not q.isActive for q in app.queries)

@@ -88,18 +88,26 @@ def read_captured(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return spark.read.schema(full).option("basePath", path).parquet(path)
 
 
-def drain(queries: list[StreamingQuery]) -> None:
-    """Wait until every query has drained its input; if one fails, stop all and raise."""
+def drain(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
+    """Wait until every query has drained its input; if one fails, stop all and raise.
+
+    The queries are polled together, so a failure in any of them stops the
+    others at once instead of after they finish.
+    """
     try:
+        while True:
+            failed = [q for q in queries if q.exception() is not None]
+            if failed:
+                raise failed[0].exception()
+            running = [q for q in queries if q.isActive]
+            if not running:
+                return
+            running[0].awaitTermination(poll_seconds)
+    except BaseException:
         for q in queries:
-            q.awaitTermination()
-    finally:
-        failed = [q for q in queries if q.exception() is not None]
-        if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-            raise failed[0].exception()
+            if q.isActive:
+                q.stop()
+        raise
 
 
 def late_revisions(updates: DataFrame) -> DataFrame:
