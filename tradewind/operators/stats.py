@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from tradewind.operators.windows import HOUR, with_window
 from tradewind.schemas import STATS_COLUMNS
 
-GROUP = ["stock", "window_start", "window_end"]
+# Grouping by the window start alone (the end follows from it) leaves the
+# result hash-partitioned by (stock, window_start), the key that later joins
+# and merges use, so they need no second shuffle.
+GROUP = ["stock", "window_start"]
 
 
 def window_stats(trades: DataFrame, duration_seconds: int = HOUR, with_count: bool = False) -> DataFrame:
@@ -31,8 +34,11 @@ def window_stats(trades: DataFrame, duration_seconds: int = HOUR, with_count: bo
     ]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("trades"))
-    return with_window(trades.select("ts", "stock", "price", "volume"), duration_seconds) \
-        .groupBy(*GROUP).agg(*aggs)
+    rows = with_window(trades.select("ts", "stock", "price", "volume"), duration_seconds)
+    out = rows.groupBy(*GROUP).agg(*aggs)
+    end = F.col("window_start") + F.make_dt_interval(secs=F.lit(int(duration_seconds)))
+    cols = ["stock", "window_start", end.alias("window_end"), "min_price", "max_price", "volume"]
+    return out.select(*cols, *(["trades"] if with_count else []))
 
 
 def hourly_stats(trades: DataFrame) -> DataFrame:
@@ -49,8 +55,10 @@ def merge_stats(*parts: DataFrame) -> DataFrame:
     rows = parts[0].select(*STATS_COLUMNS)
     for p in parts[1:]:
         rows = rows.unionByName(p.select(*STATS_COLUMNS))
-    return rows.groupBy(*GROUP).agg(
+    merged = rows.groupBy(*GROUP).agg(
+        F.max("window_end").alias("window_end"),
         F.min("min_price").alias("min_price"),
         F.max("max_price").alias("max_price"),
         F.sum("volume").alias("volume"),
     )
+    return merged.select(*STATS_COLUMNS)
