@@ -35,11 +35,11 @@ def _records(batch_no: int, offset0: int):
     return rows
 
 
-def _land(spark, landing: str, batches: list[int]) -> None:
+def _land(spark, landing: str, batches: list[int], copies: bool = True) -> None:
     """Write each batch as one Parquet file, with rising modification times."""
     for b in batches:
         rows = _records(b, 10 * b)
-        if b == 0:
+        if b == 0 and copies:
             rows.append(rows[0])  # a record stored twice
             rows.append((None, b"not a trade", "trades", 0, 9, rows[0][5], 0))
         target = os.path.join(landing, f"day={b}")
@@ -183,3 +183,20 @@ def test_failed_sink_stops_every_query(spark, landing, work_dir):
     with pytest.raises(Exception, match="report write failed"):
         app.run()
     assert all(not q.isActive for q in app.queries)
+
+
+def test_lateness_bound_drops_late_trades(spark, work_dir):
+    landing = os.path.join(work_dir, "live")
+    _land(spark, landing, [0, 1, 2, 3], copies=False)
+    out = jobs.incremental_updates(record_files_stream(spark, landing, 1), os.path.join(work_dir, "w"),
+                                   lateness="1 hour")
+    got = _rows(out.select("batch_id", "stock", "volume"), ["batch_id", "stock", "volume"])
+    # The 15:50 BBB trade arrives after trades of 20:30 were seen: too late by more than an hour.
+    assert got == [(0, "AAA", 100), (0, "BBB", 10), (1, "AAA", 80), (2, "AAA", 85)]
+
+
+def test_lateness_with_dump_dedupe_is_rejected(spark, landing, work_dir):
+    app = _app(spark, landing, work_dir)
+    app.lateness = "1 hour"
+    with pytest.raises(ValueError, match="one watermark"):
+        app.run()

@@ -20,12 +20,16 @@ from tradewind.schemas import STATS_COLUMNS
 GROUP = ["stock", "window_start"]
 
 
-def window_stats(trades: DataFrame, duration_seconds: int = HOUR, with_count: bool = False) -> DataFrame:
+def window_stats(trades: DataFrame, duration_seconds: int = HOUR, with_count: bool = False,
+                 event_time_key: bool = False) -> DataFrame:
     """One row per (stock, window) with a timed trade.
 
     Stock codes compare exactly (case, spaces, Unicode); a null stock is a
     group of its own and the empty code is a code. Negative values count as
     they are. ``with_count`` adds ``trades``, the number of trades.
+    ``event_time_key`` groups by the window itself, which is what lets a
+    watermark on ``ts`` drop late trades and evict finished windows in a
+    stream.
     """
     aggs = [
         F.min("price").alias("min_price"),
@@ -34,11 +38,20 @@ def window_stats(trades: DataFrame, duration_seconds: int = HOUR, with_count: bo
     ]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("trades"))
+    extra = ["trades"] if with_count else []
+    if event_time_key:
+        w = F.window(F.col("ts"), f"{int(duration_seconds)} seconds")
+        keyed = trades.where(F.col("ts").isNotNull()).select("stock", "price", "volume", w.alias("window"))
+        out = keyed.groupBy("stock", "window").agg(*aggs)
+        return out.select(
+            "stock", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "min_price", "max_price", "volume", *extra,
+        )
     rows = with_window(trades.select("ts", "stock", "price", "volume"), duration_seconds)
     out = rows.groupBy(*GROUP).agg(*aggs)
     end = F.col("window_start") + F.make_dt_interval(secs=F.lit(int(duration_seconds)))
     cols = ["stock", "window_start", end.alias("window_end"), "min_price", "max_price", "volume"]
-    return out.select(*cols, *(["trades"] if with_count else []))
+    return out.select(*cols, *extra)
 
 
 def hourly_stats(trades: DataFrame) -> DataFrame:

@@ -47,7 +47,8 @@ class TradeApp:
 
     Give ``records`` (the record shape of a topic source) or ``lines`` (from
     ``landed_files_stream``). ``checkpoint_root`` holds one checkpoint folder
-    per query; reuse it to resume after a stop.
+    per query; reuse it to resume after a stop. ``lateness`` bounds how late
+    a trade may be and still revise its window (none by default).
     """
 
     output_mode: str
@@ -62,6 +63,7 @@ class TradeApp:
     time_mode: str = "standard"
     dedupe_within: str | None = DEFAULT_DEDUPE_WITHIN
     processing_time: str | None = None
+    lateness: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def _mode(self) -> str:
@@ -74,6 +76,8 @@ class TradeApp:
             raise ValueError("output mode 'jdbc' needs a report store")
         if (self.records is None) == (self.lines is None):
             raise ValueError("give exactly one source: records or lines")
+        if self.lateness and self.records is not None and self.dedupe_within:
+            raise ValueError("a lateness bound needs dedupe_within=None: a stream has one watermark")
         return mode
 
     def _parsed(self) -> tuple[DataFrame, list[str]]:
@@ -100,7 +104,7 @@ class TradeApp:
         started: list[StreamingQuery] = []
         try:
             started.append(archive_stream(trades, self.archive_path, f"{root}/archive", trigger))
-            stats = stats_stream(trades)
+            stats = stats_stream(trades, lateness=self.lateness)
             if mode == "kafka":
                 started.append(publish_stream(
                     changelog_messages(stats), self.topic, f"{root}/changelog", "complete", trigger

@@ -29,6 +29,7 @@ from tradewind.sinks.topic import TopicTarget, last_message_per_key
 from tradewind.sources.archive import read_archive
 from tradewind.streaming.app import TradeApp
 from tradewind.streaming.stats import (
+    DEFAULT_DEDUPE_WITHIN,
     capture_batches,
     drain,
     late_revisions,
@@ -40,11 +41,13 @@ from tradewind.streaming.stats import (
 COUNTED_STATS = T.StructType(STATS.fields + [T.StructField("trades", T.LongType())])
 
 
-def _running_stats(records: DataFrame, work_dir: str, output_mode: str, time_mode: str) -> DataFrame:
+def _running_stats(records: DataFrame, work_dir: str, output_mode: str, time_mode: str,
+                   lateness: str | None = None) -> DataFrame:
     spark = records.sparkSession
     out = f"{work_dir}/batches"
     q = capture_batches(
-        stats_stream(trades_stream(records, time_mode), with_count=True),
+        stats_stream(trades_stream(records, time_mode, None if lateness else DEFAULT_DEDUPE_WITHIN),
+                     with_count=True, lateness=lateness),
         out, f"{work_dir}/checkpoint", output_mode,
     )
     drain([q])
@@ -57,9 +60,13 @@ def complete_snapshots(records: DataFrame, work_dir: str, time_mode: str = "stan
 
 
 def incremental_updates(records: DataFrame, work_dir: str, time_mode: str = "standard",
-                        with_count: bool = False) -> DataFrame:
-    """After every micro-batch, only the groups it touched, with cumulative values."""
-    rows = _running_stats(records, work_dir, "update", time_mode)
+                        with_count: bool = False, lateness: str | None = None) -> DataFrame:
+    """After every micro-batch, only the groups it touched, with cumulative values.
+
+    With ``lateness`` the stream is taken as a live topic: no record dedupe,
+    and trades later than the bound are dropped.
+    """
+    rows = _running_stats(records, work_dir, "update", time_mode, lateness)
     return rows if with_count else rows.drop("trades")
 
 

@@ -49,9 +49,24 @@ def line_trades_stream(lines: DataFrame, time_mode: str = "standard") -> DataFra
     return well_formed(parse_lines(lines, "line", time_mode))
 
 
-def stats_stream(trades: DataFrame, duration_seconds: int = HOUR, with_count: bool = False) -> DataFrame:
-    """Running window statistics of a trade stream, with no lateness bound."""
-    return window_stats(trades, duration_seconds, with_count=with_count)
+def stats_stream(
+    trades: DataFrame,
+    duration_seconds: int = HOUR,
+    with_count: bool = False,
+    lateness: str | None = None,
+) -> DataFrame:
+    """Running window statistics of a trade stream.
+
+    By default there is no lateness bound: a trade of any lateness revises
+    its window, and state keeps every (stock, window). ``lateness`` (e.g.
+    "6 hours") sets a watermark on trade time instead: in update output,
+    trades older than the watermark are dropped and finished windows leave
+    the state, which then stays bounded. A stream has one watermark, so this
+    is for live topics, whose records need no dedupe (``dedupe_within=None``).
+    """
+    if lateness:
+        trades = trades.withWatermark("ts", lateness)
+    return window_stats(trades, duration_seconds, with_count=with_count, event_time_key=bool(lateness))
 
 
 def _write_batch(path: str) -> Callable[[DataFrame, int], None]:
