@@ -110,6 +110,13 @@ def test_app_restart_equals_unbroken_run(spark, work_dir):
     ]
     archive = read_archive(spark, os.path.join(work_dir, "archive"))
     assert archive.count() == 5
+    archived = {r["stock"]: r["v"] for r in archive.where("ts IS NOT NULL").groupBy("stock")
+                .agg(F.sum("volume").alias("v")).collect()}
+    published = {}
+    for _, value in final:
+        _, stock, _, _, volume = value.split("|")
+        published[stock] = published.get(stock, 0) + int(volume)
+    assert archived == published
     assert sorted(os.listdir(os.path.join(work_dir, "archive"))) == ["_spark_metadata", "stock=AAA", "stock=BBB"]
     quarantine = spark.read.parquet(os.path.join(work_dir, "quarantine"))
     assert _rows(quarantine, ["offset", "reason"]) == [(9, "too_few_fields")]
