@@ -169,3 +169,23 @@ def test_messages_render_utc_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got[0] == ("AAA 2017-08-16 15:00:00.0 2017-08-16 16:00:00.0", "15|AAA|10.0|15.0|180")
+
+
+def test_legacy_volume_law(spark, sf_small):
+    from tradewind.operators.parse import parse_records
+    from tradewind.plans import jobs, tables
+    from tradewind.sources.topic import distinct_records
+
+    records = distinct_records(tables.trade_messages(spark, sf_small), ["value"])
+    ids = ["topic", "partition", "offset"]
+    std = parse_records(records, "standard").where("reason IS NULL").select(*ids, F.col("ts").alias("s"), "volume")
+    leg = parse_records(records, "legacy").where("reason IS NULL").select(*ids, F.col("ts").alias("l"))
+    both = std.join(leg, ids)
+    only_legacy = both.where("l IS NOT NULL AND s IS NULL").agg(F.sum("volume")).first()[0] or 0
+    only_standard = both.where("s IS NOT NULL AND l IS NULL").agg(F.sum("volume")).first()[0] or 0
+    standard_total = jobs.hourly_stock_stats(spark, sf_small).agg(F.sum("volume")).first()[0]
+    legacy_total = jobs.hourly_stock_stats_legacy(spark, sf_small).agg(F.sum("volume")).first()[0]
+    assert legacy_total == standard_total + only_legacy - only_standard
+    legacy = jobs.hourly_stock_stats_legacy(spark, sf_small)
+    assert legacy.where(F.month("window_start") != 1).count() == 0
+    assert legacy.where(F.hour("window_start") == 12).count() == 0
