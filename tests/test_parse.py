@@ -122,3 +122,10 @@ def test_session_zone_does_not_move_times(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert seconds == int(dt.datetime(2017, 8, 16, 15, 35, 45, tzinfo=UTC).timestamp())
+
+
+def test_strict_job_names_the_record(spark, sf_small):
+    from tradewind.plans import jobs
+
+    with pytest.raises(Exception, match="malformed trade"):
+        jobs.parse_trades(spark, sf_small, strict=True).count()

@@ -220,8 +220,13 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 DECODED_PAYLOADS_SQL = "WITH" + _RECORD_LINES_SQL + "\nSELECT line FROM record_lines"
 
 
-def parse_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trades of the topic, read on the 24-hour UTC clock."""
+def parse_trades(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Typed trades of the topic, read on the 24-hour UTC clock.
+
+    With ``strict`` the job fails on the first malformed record and names it.
+    """
+    if strict:
+        return parse.well_formed(parse.parse_records(_records(spark, tables_dir)), strict=True)
     return _trades(spark, tables_dir, "standard")
 
 
