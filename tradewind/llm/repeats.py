@@ -28,6 +28,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.arrays import planes, unpacked
 from tradewind.llm.lineage import settled
 
 LENGTH = 50
@@ -124,15 +125,18 @@ def pairs(flat: Iterable[int] | None) -> np.ndarray:
     return np.zeros((0, 2), np.int64) if flat is None else np.asarray(flat, np.int64).reshape(-1, 2)
 
 
-def packed(parts: list[tuple[np.ndarray, ...]], hashes: np.ndarray, buckets: int, names: list[str]) -> pd.DataFrame:
-    """Columns dealt by hash: one row for each bucket, each column as the bytes of an array."""
+def dealt(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
+    """One row for each bucket of hashes, with its ids, starts and short hashes packed.
+
+    Inside a bucket 32 more bits tell hashes apart; where they don't, two
+    different anchors pass for one and are told apart by their text later.
+    """
     bucket = (hashes % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    numbers, starts = np.unique(bucket[order], return_index=True)
-    rows = {"bucket": numbers}
-    for name, column in zip(names, parts):
-        rows[name] = [part.tobytes() for part in np.split(column[order], starts[1:])] if len(numbers) else []
-    return pd.DataFrame(rows)
+    numbers, firsts = np.unique(bucket[order], return_index=True)
+    columns = {"ids": ids, "starts": starts.astype(np.int32), "hashes": (hashes >> np.uint64(32)).astype(np.uint32)}
+    packed = {name: [planes(part) for part in np.split(column[order], firsts[1:])] for name, column in columns.items()}
+    return pd.DataFrame({"bucket": numbers} | packed)
 
 
 def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -207,26 +211,22 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
 
     known = copied.groupBy("id").agg(flat_spans().alias("known"))
     rest = texts.join(known, "id", "left")
-    names = ["ids", "starts", "hashes"]
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+        parts, size = [], 0
         for batch in batches:
             for block in blocks(batch):
                 owner, start, _, hashes = anchored(block["text"].tolist(), [pairs(k) for k in block["known"]])
-                parts.append((block["id"].to_numpy()[owner], start.astype(np.int32), hashes))
-                if sum(len(part[0]) for part in parts) > 2_000_000:
-                    columns = [np.concatenate(column) for column in zip(*parts)]
-                    yield packed(columns, columns[2], buckets, names)
-                    parts = []
-        if parts:
-            columns = [np.concatenate(column) for column in zip(*parts)]
-            yield packed(columns, columns[2], buckets, names)
+                parts.append((block["id"].to_numpy()[owner], start, hashes))
+                size += len(owner)
+                if size > 2_000_000:
+                    yield dealt(*map(np.concatenate, zip(*parts)), buckets)
+                    parts, size = [], 0
+        if size:
+            yield dealt(*map(np.concatenate, zip(*parts)), buckets)
 
     def shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
-        starts = np.frombuffer(b"".join(rows["starts"]), np.int32)
-        hashes = np.frombuffer(b"".join(rows["hashes"]), np.uint64)
+        ids, starts, hashes = unpacked(rows["ids"], np.int64), unpacked(rows["starts"], np.int32), unpacked(rows["hashes"], np.uint32)
         order = np.argsort(hashes, kind="stable")
         groups = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
         several = np.minimum.reduceat(ids[order], groups) != np.maximum.reduceat(ids[order], groups)
@@ -292,8 +292,9 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     spark = documents.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
-    texts = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text")).repartition("id")
-    spans = repeated_spans(texts.where("id IS NOT NULL"), buckets).groupBy("id").agg(flat_spans().alias("spans"))
+    rows = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
+    texts = rows.where("id IS NOT NULL").repartition("id")  # one shuffle of the texts serves all steps
+    spans = repeated_spans(texts, buckets).groupBy("id").agg(flat_spans().alias("spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -308,7 +309,11 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
             })
 
     kinds = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    return texts.join(spans, "id", "left").mapInPandas(remove, kinds).withColumnRenamed("id", id_column)
+    unnamed = rows.where("id IS NULL").select(
+        "id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"),
+        F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept"),
+    )
+    return texts.join(spans, "id", "left").mapInPandas(remove, kinds).unionByName(unnamed).withColumnRenamed("id", id_column)
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

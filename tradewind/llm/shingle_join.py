@@ -23,9 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradewind.llm.arrays import planes, unpacked
 from tradewind.llm.components import connected_components
 from tradewind.llm.lineage import settled
 from tradewind.llm.vocabulary import Remembered
@@ -34,7 +35,7 @@ SHINGLE_WORDS = 5
 #: Two sets are similar if 100 * shared >= SIMILARITY * union.
 SIMILARITY = 80
 #: Cells that count how common shingles are; their number bounds what is sent around.
-CELLS = 1 << 18
+CELLS = 1 << 20
 #: Bits of the filter that tells which documents have any candidate.
 FILTER_BITS = 1 << 23
 #: Larger groups are compared in blocks of so many documents.
@@ -72,7 +73,7 @@ def first_few(n: int, similarity: int) -> int:
 
 
 def commonness(texts: DataFrame) -> np.ndarray:
-    """By cell, how many times more shingles fall there than on average, as a power of two."""
+    """By cell, how many times more shingles fall there than on average, in steps of a fifth."""
     parts = 32
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,19 +81,19 @@ def commonness(texts: DataFrame) -> np.ndarray:
         for batch in batches:
             for text in batch["text"]:
                 np.add.at(cells, (shingles(text) & np.uint64(CELLS - 1)).astype(np.int64), 1)
-        yield pd.DataFrame({"part": range(parts), "cells": [part.tobytes() for part in np.split(cells, parts)]})
+        yield pd.DataFrame({"part": range(parts), "cells": [planes(part) for part in np.split(cells, parts)]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, cells in zip(batch["part"], batch["cells"]):
-                sums[part] = sums.get(part, 0) + np.frombuffer(cells, np.int64)
-        yield pd.DataFrame({"part": list(sums), "cells": [cells.tobytes() for cells in sums.values()]})
+                sums[part] = sums.get(part, 0) + unpacked([cells], np.int64)
+        yield pd.DataFrame({"part": list(sums), "cells": [planes(cells) for cells in sums.values()]})
 
     kind = "part int, cells binary"
     rows = texts.mapInPandas(count, kind).repartition("part").mapInPandas(add, kind).orderBy("part").collect()
-    cells = np.frombuffer(b"".join(row["cells"] for row in rows), np.int64) if rows else np.zeros(CELLS, np.int64)
-    return np.clip(np.log2(np.maximum(cells, 1) / max(cells.mean(), 1)), 0, 31).astype(np.uint8)
+    cells = unpacked([row["cells"] for row in rows], np.int64) if rows else np.zeros(CELLS, np.int64)
+    return np.clip(4 * np.log2(np.maximum(cells, 1) / max(cells.mean(), 1)), 0, 31).astype(np.uint8)
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> tuple[bool, float]:
@@ -182,9 +183,11 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     # Equal sets are one set from here on, under their smallest id.
     copies = filled.groupBy("copy").agg(F.min("id").alias("id"))
-    entries = filled.join(copies, ["copy", "id"], "left_semi").select("id", F.explode("first").alias("shingle")).repartition("shingle")
+    entries = filled.join(copies, ["copy", "id"], "left_semi").select(
+        "id", F.col("n").cast("int").alias("size"), F.explode("first").alias("shingle")
+    ).repartition("shingle")
     lists = entries.groupBy("shingle").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = settled(entries.join(lists, "shingle").select("head", "id").distinct())
+    members = settled(candidate_groups(entries.join(lists, "shingle").groupBy("head", "id", "size").agg(F.count("*").alias("shared"))))
 
     together = compare_groups(texts, members, ranks)
     same = filled.join(copies.withColumnRenamed("id", "b"), "copy").select(F.col("id").alias("a"), "b")
@@ -195,6 +198,30 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     )
 
 
+def candidate_groups(members: DataFrame) -> DataFrame:
+    """Groups (head, id) of documents that may be similar, from how many lists each shares with a head.
+
+    Two similar documents are members of one list, and so of one group, whatever
+    the next two steps do; both only spare comparisons.
+    """
+    # A head that has most of its own first shingles in another head's lists
+    # belongs to that one's copies: its lists join the other's group.
+    most = F.col("shared") * 2 * 100 >= F.col("size") * (100 - SIMILARITY)
+    leaders = members.where((F.col("head") != F.col("id")) & most).groupBy(F.col("id").alias("head")).agg(F.min("head").alias("leader"))
+    joined = members.join(leaders, "head", "left").select(F.coalesce("leader", "head").alias("head"), "id", "size").distinct()
+
+    # Similar sets differ in size by a quarter at most. Where a group has no
+    # sizes in between, it falls apart.
+    grade = F.floor(F.log("size") / F.log(F.lit(100 / SIMILARITY)) + 1e-9).cast("int")
+    graded = joined.withColumn("grade", grade)
+    grades = graded.groupBy("head", "grade").agg(F.count("*").alias("n"))
+    by_size = Window.partitionBy("head").orderBy("grade")  # some dozens of grades at most
+    gap = F.coalesce(F.col("grade") - F.lag("grade").over(by_size) > 1, F.lit(False)).cast("int")
+    runs = grades.withColumn("gap", gap).withColumn("run", F.sum("gap").over(by_size))
+    whole = runs.withColumn("n", F.sum("n").over(Window.partitionBy("head", "run"))).where("n > 1")
+    return graded.join(whole.select("head", "grade", "run"), ["head", "grade"]).select(F.xxhash64("head", "run").alias("head"), "id")
+
+
 def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
     """Edges (a, b) from similar sets to the smallest id they are connected with inside their group."""
     spark = texts.sparkSession
