@@ -34,6 +34,8 @@ from tradewind.llm.vocabulary import Remembered
 SHINGLE_WORDS = 5
 #: Two sets are similar if 100 * shared >= SIMILARITY * union.
 SIMILARITY = 80
+#: Percent of a set's shingles that index lists hold beyond those that find every similar set.
+SPARE = 5
 #: Cells that count how common shingles are; their number bounds what is sent around.
 CELLS = 1 << 20
 #: Bits of the filter that tells which documents have any candidate.
@@ -175,7 +177,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                 "id": batch["id"],
                 "n": [len(own) for own in sets],
                 "copy": [hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets],
-                "first": [own[: first_few(len(own), SIMILARITY)] if len(own) else own for own in sets],
+                "first": [own[: first_few(len(own), SIMILARITY) + len(own) * SPARE // 100] if len(own) else own for own in sets],
             })
 
     described = settled(texts.mapInPandas(describe, "id long, n long, copy binary, first array<long>"))
@@ -202,13 +204,25 @@ def candidate_groups(members: DataFrame) -> DataFrame:
     """Groups (head, id) of documents that may be similar, from how many lists each shares with a head.
 
     Two similar documents are members of one list, and so of one group, whatever
-    the next two steps do; both only spare comparisons.
+    the next steps do; they only spare comparisons.
     """
     # A head that has most of its own first shingles in another head's lists
     # belongs to that one's copies: its lists join the other's group.
     most = F.col("shared") * 2 * 100 >= F.col("size") * (100 - SIMILARITY)
     leaders = members.where((F.col("head") != F.col("id")) & most).groupBy(F.col("id").alias("head")).agg(F.min("head").alias("leader"))
-    joined = members.join(leaders, "head", "left").select(F.coalesce("leader", "head").alias("head"), "id", "size").distinct()
+    led = (
+        members.join(leaders, "head", "left")
+        .groupBy(F.coalesce("leader", "head").alias("head"), "id", "size")
+        .agg(F.sum("shared").alias("shared"))
+    )
+
+    # Similar sets share more than SPARE of the smaller one's shingles among the
+    # first few of both, by the length of these. So each document can leave the
+    # groups it hardly belongs to, as long as fewer than half of that are lost:
+    # two similar documents still meet in one that neither leaves.
+    weakest_first = Window.partitionBy("id").orderBy("shared", "head").rowsBetween(Window.unboundedPreceding, 0)
+    sure = F.floor(F.col("size") * SPARE * SIMILARITY / 10_000) + 1
+    joined = led.withColumn("lost", F.sum("shared").over(weakest_first)).where(2 * F.col("lost") >= sure).select("head", "id", "size")
 
     # Similar sets differ in size by a quarter at most. Where a group has no
     # sizes in between, it falls apart.
@@ -241,9 +255,9 @@ def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
         bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             batch = batch[bits[batch["place"]]]
-            yield pd.DataFrame({"id": batch["id"], "shingles": [in_order(shingles(text), ranks.value) for text in batch["text"]]})
+            yield pd.DataFrame({"id": batch["id"], "shingles": [planes(in_order(shingles(text), ranks.value)) for text in batch["text"]]})
 
-    sets = texts.where("id IS NOT NULL").withColumn("place", place).mapInPandas(full_sets, "id long, shingles array<long>")
+    sets = texts.where("id IS NOT NULL").withColumn("place", place).mapInPandas(full_sets, "id long, shingles binary")
 
     # A large group is dealt into blocks, and every two blocks meet in one cell.
     sizes = members.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
@@ -260,7 +274,7 @@ def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
         edges: list[tuple[int, int]] = []
         for _, group in rows.groupby("cell"):
             group = group.drop_duplicates("id")
-            edges += linked(group["id"].tolist(), group["shingles"].tolist()).items()
+            edges += linked(group["id"].tolist(), [unpacked([own], np.int64) for own in group["shingles"]]).items()
         return pd.DataFrame(edges, columns=["a", "b"])
 
     return sets.join(cells, "id").groupBy(F.pmod("cell", F.lit(calls)).alias("call")).applyInPandas(compare, "a long, b long")
