@@ -185,11 +185,11 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     # Equal sets are one set from here on, under their smallest id.
     copies = filled.groupBy("copy").agg(F.min("id").alias("id"))
-    entries = filled.join(copies, ["copy", "id"], "left_semi").select(
-        "id", F.col("n").cast("int").alias("size"), F.explode("first").alias("shingle")
-    ).repartition("shingle")
+    # Both uses below take the same columns, so that they share one shuffle.
+    entries = filled.join(copies, ["copy", "id"], "left_semi").select("id", F.explode("first").alias("shingle")).repartition("shingle")
     lists = entries.groupBy("shingle").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    members = settled(candidate_groups(entries.join(lists, "shingle").groupBy("head", "id", "size").agg(F.count("*").alias("shared"))))
+    shared = entries.join(lists, "shingle").groupBy("head", "id").agg(F.count("*").alias("shared"))
+    members = settled(candidate_groups(shared.join(filled.select("id", F.col("n").alias("size")), "id")))
 
     together = compare_groups(texts, members, ranks)
     same = filled.join(copies.withColumnRenamed("id", "b"), "copy").select(F.col("id").alias("a"), "b")
