@@ -189,3 +189,18 @@ def test_legacy_volume_law(spark, sf_small):
     legacy = jobs.hourly_stock_stats_legacy(spark, sf_small)
     assert legacy.where(F.month("window_start") != 1).count() == 0
     assert legacy.where(F.hour("window_start") == 12).count() == 0
+
+
+def test_message_times_are_utc_where_the_session_zone_skips_an_hour(spark):
+    from pyspark.sql import functions as F
+
+    from tradewind.functions import utc_text
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 2026-03-08 02:00 UTC; that clock time does not exist in New York.
+        row = spark.range(1).select(utc_text(F.timestamp_seconds(F.lit(1772935200))).alias("text")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert row["text"] == "2026-03-08 02:00:00"

@@ -63,12 +63,24 @@ def test_stored_rows_kept_and_replaced_wholly(spark, work_dir):
 
 
 def test_merge_sql_text():
-    ansi = jdbc_upsert_sql("report", "report_staging")
-    assert ansi.startswith('MERGE INTO "report" t USING "report_staging" s ON t."Stock" = s."Stock"')
-    assert 's."WindowStart" >= t."WindowStart"' in ansi
-    mysql = jdbc_upsert_sql("report", "report_staging", "mysql", guard=False)
-    assert "ON DUPLICATE KEY UPDATE t.`Min` = s.`Min`" in mysql
-    assert "WindowStart" not in mysql
+    ansi = jdbc_upsert_sql("sales.report", "sales.report_staging")
+    assert ansi.startswith('MERGE INTO "sales"."report" t USING "sales"."report_staging" s ON t."Stock" = s."Stock"')
+    assert 'WHEN MATCHED AND (t."WindowStart" IS NULL OR s."WindowStart" >= t."WindowStart") THEN' in ansi
+    assert "WindowStart" not in jdbc_upsert_sql("report", "report_staging", guard=False)
+
+
+def test_mysql_upsert_names_only_tables_that_exist():
+    plain = jdbc_upsert_sql("report", "report_staging", "mysql", guard=False)
+    assert plain == (
+        "INSERT INTO `report` (`Hour`, `Stock`, `Min`, `Max`, `Volume`) "
+        "SELECT s.`Hour`, s.`Stock`, s.`Min`, s.`Max`, s.`Volume` FROM `report_staging` s "
+        "ON DUPLICATE KEY UPDATE `Min` = s.`Min`, `Max` = s.`Max`, `Volume` = s.`Volume`"
+    )
+    guarded = jdbc_upsert_sql("report", "report_staging", "mysql")
+    newer = "`report`.`WindowStart` IS NULL OR s.`WindowStart` >= `report`.`WindowStart`"
+    assert f"`Min` = IF({newer}, s.`Min`, `report`.`Min`)" in guarded
+    assert guarded.endswith(f"`WindowStart` = IF({newer}, s.`WindowStart`, `report`.`WindowStart`)")
+    assert " t." not in guarded
 
 
 def test_versions_and_failed_write(spark, work_dir):

@@ -16,6 +16,7 @@ from tradewind.sources.archive import read_archive
 from tradewind.sources.topic import record_files_stream
 from tradewind.streaming import jobs
 from tradewind.streaming.app import TradeApp
+from tradewind.streaming.stats import dedupe_records
 
 # Made-up trades for the test, one list per micro-batch: (time, stock, price, volume).
 BATCHES = [
@@ -56,12 +57,17 @@ def landing(spark, work_dir):
     return path
 
 
+def _once(spark, landing):
+    """The landed records as a stream, without the copy in them."""
+    return dedupe_records(record_files_stream(spark, landing, 1), "1 day")
+
+
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
 def test_update_output_per_batch(spark, landing, work_dir):
-    out = jobs.incremental_updates(record_files_stream(spark, landing, 1), os.path.join(work_dir, "u"))
+    out = jobs.incremental_updates(_once(spark, landing), os.path.join(work_dir, "u"))
     got = _rows(out.select("batch_id", "stock", F.hour("window_start").alias("h"), "min_price",
                            "max_price", "volume"), ["batch_id", "stock", "h", "min_price", "max_price", "volume"])
     assert got == [
@@ -73,13 +79,13 @@ def test_update_output_per_batch(spark, landing, work_dir):
 
 
 def test_complete_output_per_batch(spark, landing, work_dir):
-    out = jobs.complete_snapshots(record_files_stream(spark, landing, 1), os.path.join(work_dir, "c"))
+    out = jobs.complete_snapshots(_once(spark, landing), os.path.join(work_dir, "c"))
     counts = dict(_rows(out.groupBy("batch_id").count(), ["batch_id", "count"]))
     assert [counts[b] for b in range(4)] == [2, 3, 3, 3]
 
 
 def test_late_revisions(spark, landing, work_dir):
-    out = jobs.late_trade_revision(record_files_stream(spark, landing, 1), os.path.join(work_dir, "l"))
+    out = jobs.late_trade_revision(_once(spark, landing), os.path.join(work_dir, "l"))
     got = _rows(out, ["batch_id", "stock", "prev_volume", "volume", "late_trades"])
     assert got == [(2, "AAA", 80, 85, 1), (3, "BBB", 10, 410, 1)]
 
@@ -93,6 +99,7 @@ def _app(spark, landing, work_dir, mode="kafka", store=None):
         topic=TopicTarget(path=os.path.join(work_dir, "topic")),
         report_store=store,
         quarantine_path=os.path.join(work_dir, "quarantine"),
+        dedupe_within="1 day",
     )
 
 
@@ -207,3 +214,63 @@ def test_lateness_with_dump_dedupe_is_rejected(spark, landing, work_dir):
     app.lateness = "1 hour"
     with pytest.raises(ValueError, match="one watermark"):
         app.run()
+
+
+@pytest.fixture()
+def late_landing(spark, work_dir):
+    """A made-up feed: a malformed record, and a trade published ten days before the newest one, in an old file that lands last."""
+    path = os.path.join(work_dir, "late")
+    newest = dt.datetime(2017, 8, 26, 23, 0)
+    files = [
+        (b"1,2017-08-26 15:00:00,AAA,s,b,10,100", newest, 0),
+        (b"not a trade", newest, 0),
+        (b"2,2017-08-16 15:00:00,AAA,s,b,9,7", newest - dt.timedelta(days=10), 20 * 86400),
+    ]
+
+    def land(numbers):
+        for i in numbers:
+            line, published, age = files[i]
+            target = os.path.join(path, f"day={i}")
+            spark.createDataFrame([(None, line, "trades", 0, i, published, 0)], RECORD).coalesce(1).write.parquet(target)
+            for f in os.listdir(target):
+                os.utime(os.path.join(target, f), (time.time() - age,) * 2)
+
+    land([0, 1])
+    return path, lambda: land([2])
+
+
+def test_trades_published_late_are_kept_everywhere(spark, late_landing, work_dir):
+    path, land_old_file = late_landing
+    for part in range(2):
+        if part:
+            land_old_file()
+        stream = lambda: record_files_stream(spark, path, 1)
+        archive = jobs.archive_trade_stream(stream(), os.path.join(work_dir, "a"))
+        messages = jobs.changelog_trade_stream(stream(), os.path.join(work_dir, "c"))
+        updates = jobs.report_trade_stream(stream(), _Collected(), os.path.join(work_dir, "r"))
+    assert _rows(archive, ["trans_id"]) == [(1,), (2,)]
+    assert _rows(messages, ["value"]) == [("15|AAA|10.0|10.0|100",), ("15|AAA|9.0|9.0|7",)]
+    assert updates == [7]
+    for job in "acr":
+        quarantine = spark.read.parquet(os.path.join(work_dir, job, "quarantine"))
+        assert _rows(quarantine, ["offset", "reason"]) == [(1, "too_few_fields")]
+
+
+class _Collected:
+    """A report store that only remembers the volumes it is given."""
+
+    def __init__(self):
+        self.volumes = []
+
+    def upsert(self, incoming, guard=True):
+        self.volumes += [r["Volume"] for r in incoming.collect()]
+
+    def read(self):
+        return self.volumes
+
+
+def test_app_needs_a_quarantine(spark, landing, work_dir):
+    app = _app(spark, landing, work_dir)
+    app.quarantine_path = None
+    with pytest.raises(ValueError, match="quarantine path"):
+        app.run()

@@ -7,20 +7,21 @@ The file uses the original application's keys:
     inputTopicName, maxOffsetsPerTrigger, startingOffsets,
     kafka.bootstrap.servers.source, kafka.bootstrap.servers.sink,
     outputMode (kafka | jdbc), outputTopicName, checkPointSink,
-    checkpointRaw, outputPath, url, user, password, tableName, sparkMaster
+    checkpointRaw, outputPath, url, user, password, driver, tableName, sparkMaster
 
 Unlike the original, the source uses its own broker setting
 (``kafka.bootstrap.servers.source``, falling back to the sink's), every query
-gets its own checkpoint folder under ``checkpointRoot`` (by default a
-``tradewind`` folder beside ``checkpointRaw``), and an unknown output mode is
-rejected before anything starts. ``reportWindowGuard=true`` keeps the newest
+gets its own checkpoint folder below ``checkpointRaw`` (the change log's or
+report's is ``checkPointSink`` if that is set), and an unknown output mode is
+rejected before anything starts. Malformed records go to ``quarantinePath``, by
+default ``outputPath`` with ``_quarantine`` behind it. ``driver`` is the JDBC
+driver's class. ``reportWindowGuard=true`` keeps the newest
 window per report key; it needs a ``WindowStart`` column in the table.
 """
 
 from __future__ import annotations
 
 import argparse
-import posixpath
 
 from pyspark.sql import SparkSession
 
@@ -59,25 +60,26 @@ def build_app(spark: SparkSession, settings: dict[str, str]) -> TradeApp:
         spark, source_servers, settings["inputTopicName"],
         settings.get("startingOffsets", "earliest"), int(cap) if cap else None,
     )
-    raw_checkpoint = settings["checkpointRaw"].rstrip("/")
-    checkpoint_root = settings.get("checkpointRoot") or posixpath.join(posixpath.dirname(raw_checkpoint), "tradewind")
     guard = settings.get("reportWindowGuard", "false").lower() == "true"
     topic = report = None
     if mode == "kafka":
         topic = TopicTarget(servers=sink_servers, topic=settings["outputTopicName"])
     else:
         props = {"user": settings.get("user", ""), "password": settings.get("password", "")}
+        if settings.get("driver"):
+            props["driver"] = settings["driver"]
         dialect = "mysql" if settings.get("url", "").startswith("jdbc:mysql") else "ansi"
         report = JdbcReportStore(spark, settings["url"], settings.get("tableName", "report"), props, dialect)
     return TradeApp(
         output_mode=mode,
         archive_path=settings["outputPath"],
-        checkpoint_root=checkpoint_root,
+        checkpoint_root=settings["checkpointRaw"],
+        sink_checkpoint=settings.get("checkPointSink") or None,
+        quarantine_path=settings.get("quarantinePath") or settings["outputPath"].rstrip("/") + "_quarantine",
         records=records,
         topic=topic,
         report_store=report,
         report_guard=guard,
-        dedupe_within=None,
     )
 
 
@@ -87,7 +89,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--drain", action="store_true", help="process the available backlog, then stop")
     args = parser.parse_args(argv)
     settings = read_properties(args.properties)
-    builder = SparkSession.builder.appName("market-data-app")
+    builder = SparkSession.builder.appName("tradewind")
     if settings.get("sparkMaster"):
         builder = builder.master(settings["sparkMaster"])
     for k, v in RECOMMENDED_CONF.items():

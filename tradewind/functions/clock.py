@@ -91,9 +91,14 @@ def utc_time_from_text(text: Column) -> Column:
     return F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
 
 
-def utc_text(ts: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format a timestamp as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+def utc_text(ts: Column) -> Column:
+    """A timestamp as UTC wall-clock text, 'yyyy-MM-dd HH:mm:ss', whatever the session zone.
+
+    The text is made from a timestamp without a zone, since the UTC time may be
+    an hour that the session zone skips.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=F.unix_seconds(ts).cast("decimal(18,6)"))).cast("string")
 
 
 def hour_of_day(ts: Column) -> Column:

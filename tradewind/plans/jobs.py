@@ -284,10 +284,11 @@ def republished_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The statistics count every publication, as the feed defines; this report
     shows how much of each stock's volume comes from repeated publications.
+    Trades without a valid time count in no window, and not here either.
     Copies of one record are not repeats. The aggregate is keyed by trade id,
     which spreads evenly.
     """
-    trades = parse.well_formed(parse.parse_records(_records(spark, tables_dir)))
+    trades = parse.well_formed(parse.parse_records(_records(spark, tables_dir))).where("ts IS NOT NULL")
     return (
         trades.groupBy("trans_id")
         .agg(
@@ -305,7 +306,7 @@ def republished_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
 REPUBLISHED_TRADES_SQL = _STANDARD_TRADES_SQL + """
 SELECT trans_id, min(stock) AS stock, count(*) AS publications, min(volume) AS volume,
        CAST(sum(volume) - min(volume) AS BIGINT) AS extra_volume
-FROM trades GROUP BY trans_id HAVING count(*) > 1"""
+FROM trades WHERE ts IS NOT NULL GROUP BY trans_id HAVING count(*) > 1"""
 
 
 def rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 10000) -> DataFrame:

@@ -113,56 +113,42 @@ class ParquetReportStore:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
 
 
-def _quote(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
-def _mysql_quote(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+def quoted(name: str, dialect: str = "ansi") -> str:
+    """A table or column name in quotes; ``schema.table`` is quoted part by part."""
+    mark = {"ansi": '"', "mysql": "`"}[dialect]
+    return ".".join(f"{mark}{part.replace(mark, 2 * mark)}{mark}" for part in name.split("."))
 
 
 def jdbc_upsert_sql(table: str, staging: str, dialect: str = "ansi", guard: bool = True) -> str:
     """The statement that merges a staging table into the report table.
 
-    ``ansi`` gives a ``MERGE`` (Derby, PostgreSQL 15+, SQL Server, Oracle);
+    ``ansi`` gives a ``MERGE`` as PostgreSQL (15 on) and Derby take it;
     ``mysql`` gives ``INSERT ... ON DUPLICATE KEY UPDATE``. With ``guard`` the
     target needs a ``WindowStart`` column, and a row is replaced only by a
     window at least as new. Without it (the original five-column table) the
-    last write wins. Identifiers are quoted.
+    last write wins. Names are quoted, so they must be given in the
+    database's own case.
     """
-    cols = REPORT_COLUMNS + (["WindowStart"] if guard else [])
+    if dialect not in ("ansi", "mysql"):
+        raise ValueError(f"unknown SQL dialect {dialect!r}")
+    columns = REPORT_COLUMNS + (["WindowStart"] if guard else [])
+    values = [c for c in columns if c not in ("Stock", "Hour")]  # WindowStart last: the others are held against its old value
+    q = lambda name: quoted(name, dialect)
+    names = ", ".join(map(q, columns))
+    old = "t" if dialect == "ansi" else q(table)
+    newer = f"{old}.{q('WindowStart')} IS NULL OR s.{q('WindowStart')} >= {old}.{q('WindowStart')}"
     if dialect == "ansi":
-        q = _quote
-        on = " AND ".join(f"t.{q(c)} = s.{q(c)}" for c in ("Stock", "Hour"))
-        sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in cols if c not in ("Stock", "Hour"))
-        cond = (
-            f" AND (t.{q('WindowStart')} IS NULL OR s.{q('WindowStart')} >= t.{q('WindowStart')})"
-            if guard else ""
-        )
-        names = ", ".join(q(c) for c in cols)
-        values = ", ".join(f"s.{q(c)}" for c in cols)
         return (
-            f"MERGE INTO {q(table)} t USING {q(staging)} s ON {on} "
-            f"WHEN MATCHED{cond} THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values})"
+            f"MERGE INTO {q(table)} t USING {q(staging)} s "
+            f"ON t.{q('Stock')} = s.{q('Stock')} AND t.{q('Hour')} = s.{q('Hour')} "
+            f"WHEN MATCHED{f' AND ({newer})' if guard else ''} THEN UPDATE SET {', '.join(f'{q(c)} = s.{q(c)}' for c in values)} "
+            f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({', '.join(f's.{q(c)}' for c in columns)})"
         )
-    if dialect == "mysql":
-        q = _mysql_quote
-        names = ", ".join(q(c) for c in cols)
-        if guard:
-            newer = f"(t.{q('WindowStart')} IS NULL OR s.{q('WindowStart')} >= t.{q('WindowStart')})"
-            sets = ", ".join(
-                f"t.{q(c)} = IF({newer}, s.{q(c)}, t.{q(c)})"
-                for c in reversed(cols) if c not in ("Stock", "Hour")
-            )
-        else:
-            sets = ", ".join(f"t.{q(c)} = s.{q(c)}" for c in cols if c not in ("Stock", "Hour"))
-        return (
-            f"INSERT INTO {q(table)} ({names}) "
-            f"SELECT {', '.join('s.' + q(c) for c in cols)} FROM {q(staging)} s "
-            f"ON DUPLICATE KEY UPDATE {sets}"
-        )
-    raise ValueError(f"unknown SQL dialect {dialect!r}")
+    new = lambda c: f"IF({newer}, s.{q(c)}, {old}.{q(c)})" if guard else f"s.{q(c)}"
+    return (
+        f"INSERT INTO {q(table)} ({names}) SELECT {', '.join(f's.{q(c)}' for c in columns)} FROM {q(staging)} s "
+        f"ON DUPLICATE KEY UPDATE {', '.join(f'{q(c)} = {new(c)}' for c in values)}"
+    )
 
 
 def jdbc_upsert(
@@ -185,10 +171,12 @@ def jdbc_upsert(
         incoming.select(*cols)
         .write.mode("overwrite")
         .option("createTableColumnTypes", "Stock VARCHAR(50)")
-        .jdbc(url, staging, properties=properties)
+        .jdbc(url, quoted(staging, dialect), properties=properties)
     )
     spark = incoming.sparkSession
     jvm = spark.sparkContext._jvm
+    if properties.get("driver"):  # one that came with the application is unknown to DriverManager until registered
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
     props = jvm.java.util.Properties()
     for k, v in properties.items():
         props.setProperty(k, v)
@@ -224,4 +212,4 @@ class JdbcReportStore:
         jdbc_upsert(incoming, self.url, self.table, self.properties, self.dialect, guard)
 
     def read(self) -> DataFrame:
-        return report_only(self.spark.read.jdbc(self.url, self.table, properties=self.properties))
+        return report_only(self.spark.read.jdbc(self.url, quoted(self.table, self.dialect), properties=self.properties))

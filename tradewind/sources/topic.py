@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tradewind.schemas import RECORD
 
 RECORD_ID = ["topic", "partition", "offset"]
+# File streams skip files a week older than the newest one unless told otherwise.
+ANY_AGE = "36500d"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -106,14 +108,16 @@ def trade_topic_stream(
 
 
 def record_files_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = 1, max_file_age: str = ANY_AGE
 ) -> DataFrame:
     """Stream record-shaped Parquet files from a landing directory.
 
     Files are taken in modification-time order, ``max_files_per_trigger`` per
-    micro-batch; a file name is never read twice by one checkpoint.
+    micro-batch; a file name is never read twice by one checkpoint. Files that
+    are older than the newest one seen by more than ``max_file_age`` are
+    skipped; by default none is.
     """
-    reader = spark.readStream.schema(RECORD)
+    reader = spark.readStream.schema(RECORD).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(path).select(*RECORD.fieldNames())

@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.operators.changelog import changelog_messages
-from tradewind.operators.parse import malformed, parse_lines, well_formed
+from tradewind.operators.parse import parse_lines, well_formed
 from tradewind.operators.report import report_rows
 from tradewind.sinks.archive import archive_stream
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, publish_stream
-from tradewind.streaming.stats import DEFAULT_DEDUPE_WITHIN, drain, parsed_stream, stats_stream
+from tradewind.streaming.stats import drain, parsed_stream, quarantine_stream, stats_stream
 
 OUTPUT_MODES = ("kafka", "jdbc")
 
@@ -49,6 +49,10 @@ class TradeApp:
     ``landed_files_stream``). ``checkpoint_root`` holds one checkpoint folder
     per query; reuse it to resume after a stop. ``lateness`` bounds how late
     a trade may be and still revise its window (none by default).
+    ``quarantine_path`` takes malformed input and is required, so that none is
+    lost unseen. ``files_per_stock`` spreads a hot stock's trades over more
+    archive tasks; ``sink_checkpoint`` puts the change log's or report's
+    checkpoint elsewhere than below the root.
     """
 
     output_mode: str
@@ -61,9 +65,11 @@ class TradeApp:
     report_guard: bool = True
     quarantine_path: str | None = None
     time_mode: str = "standard"
-    dedupe_within: str | None = DEFAULT_DEDUPE_WITHIN
+    dedupe_within: str | None = None
     processing_time: str | None = None
     lateness: str | None = None
+    files_per_stock: int = 1
+    sink_checkpoint: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
     def _mode(self) -> str:
@@ -74,6 +80,8 @@ class TradeApp:
             raise ValueError("output mode 'kafka' needs a topic target")
         if mode == "jdbc" and self.report_store is None:
             raise ValueError("output mode 'jdbc' needs a report store")
+        if not self.quarantine_path:
+            raise ValueError("give a quarantine path for malformed input")
         if (self.records is None) == (self.lines is None):
             raise ValueError("give exactly one source: records or lines")
         if self.lateness and self.records is not None and self.dedupe_within:
@@ -103,31 +111,23 @@ class TradeApp:
         trades = well_formed(parsed)
         started: list[StreamingQuery] = []
         try:
-            started.append(archive_stream(trades, self.archive_path, f"{root}/archive", trigger))
+            started.append(archive_stream(trades, self.archive_path, f"{root}/archive", trigger,
+                                          files_per_stock=self.files_per_stock))
             stats = stats_stream(trades, lateness=self.lateness)
             if mode == "kafka":
                 started.append(publish_stream(
-                    changelog_messages(stats), self.topic, f"{root}/changelog", "complete", trigger
+                    changelog_messages(stats), self.topic, self.sink_checkpoint or f"{root}/changelog", "complete", trigger
                 ))
             else:
                 writer = (
                     stats.writeStream.foreachBatch(report_upsert_batches(self.report_store, self.report_guard))
                     .outputMode("update")
-                    .option("checkpointLocation", f"{root}/report")
-                )
-                if trigger:
-                    writer = writer.trigger(**trigger)
-                started.append(writer.start())
-            if self.quarantine_path:
-                writer = (
-                    malformed(parsed, ids).writeStream.format("parquet")
-                    .option("path", self.quarantine_path)
-                    .option("checkpointLocation", f"{root}/quarantine")
-                    .outputMode("append")
+                    .option("checkpointLocation", self.sink_checkpoint or f"{root}/report")
                 )
                 if trigger:
                     writer = writer.trigger(**trigger)
                 started.append(writer.start())
+            started.append(quarantine_stream(parsed, ids, self.quarantine_path, f"{root}/quarantine", trigger))
         except Exception:
             for q in started:
                 q.stop()

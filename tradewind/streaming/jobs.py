@@ -26,13 +26,16 @@ from tradewind.plans.jobs import (
 from tradewind.schemas import DROP_LINE, STATS
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, last_message_per_key
+from tradewind.operators.parse import well_formed
 from tradewind.sources.archive import read_archive
+from tradewind.sources.topic import RECORD_ID
 from tradewind.streaming.app import TradeApp
 from tradewind.streaming.stats import (
-    DEFAULT_DEDUPE_WITHIN,
     capture_batches,
     drain,
     late_revisions,
+    parsed_stream,
+    quarantine_stream,
     read_captured,
     stats_stream,
     trades_stream,
@@ -46,7 +49,7 @@ def _running_stats(records: DataFrame, work_dir: str, output_mode: str, time_mod
     spark = records.sparkSession
     out = f"{work_dir}/batches"
     q = capture_batches(
-        stats_stream(trades_stream(records, time_mode, None if lateness else DEFAULT_DEDUPE_WITHIN),
+        stats_stream(trades_stream(records, time_mode),
                      with_count=True, lateness=lateness),
         out, f"{work_dir}/checkpoint", output_mode,
     )
@@ -63,8 +66,7 @@ def incremental_updates(records: DataFrame, work_dir: str, time_mode: str = "sta
                         with_count: bool = False, lateness: str | None = None) -> DataFrame:
     """After every micro-batch, only the groups it touched, with cumulative values.
 
-    With ``lateness`` the stream is taken as a live topic: no record dedupe,
-    and trades later than the bound are dropped.
+    With ``lateness``, trades later than the bound are dropped.
     """
     rows = _running_stats(records, work_dir, "update", time_mode, lateness)
     return rows if with_count else rows.drop("trades")
@@ -86,15 +88,23 @@ def changelog_batches(records: DataFrame, work_dir: str, time_mode: str = "stand
     )
 
 
+def _trades_and_quarantine(records: DataFrame, work_dir: str, time_mode: str = "standard"):
+    """Typed trades of the stream, and a started query that sets malformed records aside."""
+    parsed = parsed_stream(records, time_mode)
+    quarantine = quarantine_stream(parsed, RECORD_ID, f"{work_dir}/quarantine", f"{work_dir}/quarantine_checkpoint",
+                                   {"availableNow": True})
+    return well_formed(parsed), quarantine
+
+
 def archive_trade_stream(records: DataFrame, work_dir: str, time_mode: str = "standard") -> DataFrame:
     """Append every parsed trade to a Parquet archive by stock; return the archive."""
     from tradewind.sinks.archive import archive_stream
 
     spark = records.sparkSession
     archive = f"{work_dir}/archive"
-    q = archive_stream(trades_stream(records, time_mode), archive, f"{work_dir}/checkpoint",
-                       {"availableNow": True})
-    drain([q])
+    trades, quarantine = _trades_and_quarantine(records, work_dir, time_mode)
+    q = archive_stream(trades, archive, f"{work_dir}/checkpoint", {"availableNow": True})
+    drain([q, quarantine])
     return read_archive(spark, archive)
 
 
@@ -104,9 +114,10 @@ def changelog_trade_stream(records: DataFrame, work_dir: str, time_mode: str = "
 
     spark = records.sparkSession
     target = TopicTarget(path=f"{work_dir}/topic")
-    q = publish_stream(changelog_messages(stats_stream(trades_stream(records, time_mode))),
+    trades, quarantine = _trades_and_quarantine(records, work_dir, time_mode)
+    q = publish_stream(changelog_messages(stats_stream(trades)),
                        target, f"{work_dir}/checkpoint", "complete", {"availableNow": True})
-    drain([q])
+    drain([q, quarantine])
     return last_message_per_key(spark, target.path)
 
 
@@ -115,15 +126,16 @@ def report_trade_stream(records: DataFrame, store: ParquetReportStore, work_dir:
     """Upsert each batch's touched groups into the stored report; return the report."""
     from tradewind.streaming.app import report_upsert_batches
 
+    trades, quarantine = _trades_and_quarantine(records, work_dir)
     q = (
-        stats_stream(trades_stream(records)).writeStream
+        stats_stream(trades).writeStream
         .foreachBatch(report_upsert_batches(store, guard))
         .outputMode("update")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    drain([q])
+    drain([q, quarantine])
     return store.read()
 
 

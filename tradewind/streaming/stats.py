@@ -9,23 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tradewind.operators.parse import parse_lines, parse_records, well_formed
+from tradewind.operators.parse import malformed, parse_records, well_formed
 from tradewind.operators.stats import window_stats
 from tradewind.operators.windows import HOUR
 from tradewind.sources.topic import RECORD_ID
 
-# Copies of a record share its publish time, so deduplication only has to
-# remember record ids for this long after the newest publish time seen.
-DEFAULT_DEDUPE_WITHIN = "1 day"
 
-
-def dedupe_records(records: DataFrame, within: str | None = DEFAULT_DEDUPE_WITHIN) -> DataFrame:
+def dedupe_records(records: DataFrame, within: str | None = None) -> DataFrame:
     """Drop copies of a record (same topic, partition and offset) from a stream.
 
-    State holds record ids for ``within`` of publish time, so it stays
-    bounded however long the stream runs. A topic source never delivers an
-    offset twice, so ``None`` turns the step off for a live topic; it is for
-    replays of a dump in which records were stored twice.
+    By default nothing is dropped: a topic source never delivers an offset
+    twice, and a dump with copies is best freed of them before it is streamed
+    (``tradewind.sources.distinct_records``). ``within`` (e.g. "1 day") keeps
+    record ids for so long of publish time instead. It sets a watermark on
+    publish time, so records published that much before the newest one seen
+    are dropped too, copies or not.
     """
     if within is None:
         return records
@@ -33,20 +31,29 @@ def dedupe_records(records: DataFrame, within: str | None = DEFAULT_DEDUPE_WITHI
 
 
 def parsed_stream(records: DataFrame, time_mode: str = "standard",
-                  dedupe_within: str | None = DEFAULT_DEDUPE_WITHIN) -> DataFrame:
+                  dedupe_within: str | None = None) -> DataFrame:
     """Records of a stream parsed, with their ids and the malformed reason."""
     return parse_records(dedupe_records(records, dedupe_within), time_mode)
 
 
 def trades_stream(records: DataFrame, time_mode: str = "standard",
-                  dedupe_within: str | None = DEFAULT_DEDUPE_WITHIN) -> DataFrame:
+                  dedupe_within: str | None = None) -> DataFrame:
     """Typed trades of a record stream; malformed records are left out."""
     return well_formed(parsed_stream(records, time_mode, dedupe_within))
 
 
-def line_trades_stream(lines: DataFrame, time_mode: str = "standard") -> DataFrame:
-    """Typed trades of a stream of landed lines."""
-    return well_formed(parse_lines(lines, "line", time_mode))
+def quarantine_stream(parsed: DataFrame, ids: list[str], path: str, checkpoint: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that appends malformed input with its reason to ``path``."""
+    writer = (
+        malformed(parsed, ids).writeStream.format("parquet")
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
 
 
 def stats_stream(
