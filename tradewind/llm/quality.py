@@ -19,23 +19,39 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.3
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a text by name, each defined (0 at least) for null and empty texts."""
-    text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1))
-    words = F.greatest(F.regexp_count(text, F.lit(r"\S+")), F.lit(1))
-    lines = F.split(text, "\n")
-    tokens = F.split(text, " ")
-    return {
-        "chars": F.length(text).cast("double"),
-        "chars_per_word": chars / words,
-        "symbols_per_word": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / words,
-        "capitals_per_word": F.regexp_count(text, F.lit(r"\p{Lu}")) / words,
-        "digits_per_word": F.regexp_count(text, F.lit(r"[0-9]")) / words,
-        "stops_per_word": F.regexp_count(text, F.lit(r"[.?!](?:\s|$)")) / words,
-        "distinct_words": F.size(F.array_distinct(tokens)) / F.size(tokens),
-        "distinct_lines": F.size(F.array_distinct(lines)) / F.size(lines),
-    }
+STATISTICS = (
+    "chars", "chars_per_word", "symbols_per_word", "capitals_per_word", "digits_per_word", "stops_per_word",
+    "distinct_words", "distinct_lines",
+)
+
+
+def with_statistics(texts: DataFrame, text_column: str) -> DataFrame:
+    """Columns ``document`` (the input row) and STATISTICS, all defined for null and empty texts.
+
+    The counts stand behind a generator, so that each is worked out once.
+    Without it, a later filter on a score would bring a copy for every condition.
+    """
+    text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
+    without = lambda mark: F.length(F.replace(text, F.lit(mark), F.lit("")))
+    counts = F.struct(
+        F.length(text).alias("chars"),
+        without(" ").alias("unspaced"),
+        without("\n").alias("unbroken"),
+        F.regexp_count(text, F.lit(r"[|#$%&*!<>{}=+~^@_/\\]")).alias("symbols"),
+        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("capitals"),
+        F.regexp_count(text, F.lit(r"[0-9]")).alias("digits"),
+        F.regexp_count(text, F.lit(r"[.?!](?:\s|$)")).alias("stops"),
+        F.size(F.array_distinct(F.split(text, " "))).alias("own_words"),
+        F.size(F.array_distinct(F.split(text, "\n"))).alias("own_lines"),
+    )
+    document = F.struct(*(F.col(f"`{name}`") for name in texts.columns))
+    counted = texts.select(document.alias("document"), F.inline(F.array(counts)))
+    words, lines = F.expr("chars - unspaced + 1"), F.expr("chars - unbroken + 1")
+    values = (
+        F.col("chars").cast("double"), F.col("chars") / words, F.col("symbols") / words, F.col("capitals") / words,
+        F.col("digits") / words, F.col("stops") / words, F.col("own_words") / words, F.col("own_lines") / lines,
+    )
+    return counted.select("document", *(value.alias(name) for name, value in zip(STATISTICS, values)))
 
 
 @dataclass(frozen=True)
@@ -113,9 +129,8 @@ def learn_rules(
     )
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id")  # at most max_examples rows
-    measures = statistics(F.col("text"))
-    names = list(measures)
-    rows = examples.select("label", *(column.cast("double").alias(name) for name, column in measures.items())).collect()
+    names = list(STATISTICS)
+    rows = with_statistics(examples, "text").select("document.label", *names).collect()
     share = sum(row["label"] for row in rows) / len(rows) if rows else 0.5
     if share in (0.0, 1.0) or not rows:
         return RuleEnsemble(50.0 * (2 * share - 1), ())
@@ -141,11 +156,7 @@ def score_quality(documents: DataFrame, ensemble: RuleEnsemble, text_column: str
     Columns of these names are replaced. Null texts are scored as empty ones.
     """
     others = [F.col(f"`{name}`") for name in documents.columns if name not in ("score", "predicted")]
-    measured = documents.select(
-        F.struct(*others).alias("document"),
-        *(column.cast("double").alias(name) for name, column in statistics(F.col(text_column)).items()),
-    )
-    scored = measured.select("document.*", ensemble.score().alias("score"))
+    scored = with_statistics(documents.select(*others), text_column).select("document.*", ensemble.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
