@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.arrays import planes, unpacked
+from tradewind.llm.arrays import in_slices, planes, unpacked
 from tradewind.llm.components import connected_components
 from tradewind.llm.lineage import settled
 from tradewind.llm.vocabulary import Remembered
@@ -43,7 +43,7 @@ FILTER_BITS = 1 << 23
 #: Larger groups are compared in blocks of so many documents.
 BLOCK_DOCUMENTS = 2_000
 
-word_hashes = Remembered(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"), size=400_000)
+word_hashes = Remembered(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)
 
 
@@ -171,7 +171,7 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     ranks = spark.sparkContext.broadcast(commonness(texts.select("text")))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             sets = [in_order(shingles(text), ranks.value) for text in batch["text"]]
             yield pd.DataFrame({
                 "id": batch["id"],
@@ -253,7 +253,7 @@ def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(wanted.value).astype(bool)
-        for batch in batches:
+        for batch in in_slices(batches):
             batch = batch[bits[batch["place"]]]
             yield pd.DataFrame({"id": batch["id"], "shingles": [planes(in_order(shingles(text), ranks.value)) for text in batch["text"]]})
 

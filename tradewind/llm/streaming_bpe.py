@@ -21,11 +21,13 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain, islice
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.arrays import in_slices
 from tradewind.llm.vocabulary import WHITE_SPACE, Remembered, Vocabulary, byte_letters, parse_tokenizer, read_tokenizer, tokenizer_path
 
 # Runs that no merge leaves: a word with the one space before it, or white space.
@@ -181,8 +183,9 @@ def encoded_texts(documents: DataFrame, tokenizer: str, id_column: str = "doc_id
     A null text counts as an empty one and has an empty list of ids.
     """
     def code(text: str, encoder: Encoder, decoder: Decoder) -> tuple:
-        ids = [i for block in encoder.encode(text) for i in block]
-        return ids, "".join(decoder.decode([ids]))
+        blocks = [np.array(block, np.int32) for block in encoder.encode(text)]
+        ids = np.concatenate(blocks or [np.zeros(0, np.int32)])
+        return ids, "".join(decoder.decode(block.tolist() for block in blocks))
 
     return _coded(documents, tokenizer, id_column, text_column, code, "token_ids array<int>, decoded string")
 
@@ -218,7 +221,7 @@ def _coded(documents: DataFrame, tokenizer: str, id_column: str, text_column: st
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, decoder = coders(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches):
             results = [code(text or "", encoder, decoder) for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"]} | {name: [r[i] for r in results] for i, name in enumerate(names)})
 
