@@ -86,6 +86,7 @@ def nearest_neighbors(
     Scores are exact, in double precision; neighbours are found with a recall of
     more than 0.9. Vectors that are null, zero, or hold a null or non-finite
     component take no part; vectors are only compared with others of their length.
+    Repeated rows count once: those that share an id must share their vector.
     """
     def usable(rows: DataFrame) -> DataFrame:
         vector = F.col(vector_column).cast("array<double>")
@@ -104,12 +105,13 @@ def nearest_neighbors(
 
     def search(block: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
         found = []
+        block, part = block.drop_duplicates("id"), part.drop_duplicates("id")
         if len(block) and len(part):
             ids, data = block["id"].to_numpy(), np.stack(block["vector"].to_numpy())
             wanted = np.stack(part["vector"].to_numpy())
             for query_id, query, places in zip(part["id"], wanted, HashForest(data).search(wanted, k + 1)):
                 places = places[ids[places] != query_id]
-                scores = data[places] @ query
+                scores = (data[places] * query).sum(axis=1)  # equal vectors get equal scores, unlike with @
                 best = np.lexsort((ids[places], -scores))[:k]
                 found.append(pd.DataFrame({"query_id": query_id, "id": ids[places][best], "score": scores[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []})
