@@ -7,6 +7,7 @@ import os
 from tradewind.plans import jobs
 from tradewind.sinks.archive import write_archive
 from tradewind.sources.archive import read_archive_stock
+from tradewind.sources.topic import records_in_range
 
 
 def _plan(df) -> str:
@@ -48,3 +49,20 @@ def test_stock_read_prunes_partitions(spark, sf_small, work_dir):
     df = read_archive_stock(spark, path, "0417")
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(stock" in plan and "= 0417)" in plan
+
+
+def test_stock_read_of_a_flat_table_filters_in_the_scan(spark, sf_small):
+    df = read_archive_stock(spark, f"{sf_small}/trade_archive.parquet", "0417")
+    assert "PushedFilters: [IsNotNull(stock), EqualTo(stock,0417)]" in _plan(df)
+
+
+def test_offset_ranges_filter_in_the_scan(spark, sf_small):
+    records = jobs.tables.trade_messages(spark, sf_small)
+    df = records_in_range(records, {0: 10, 1: 5}, {0: 20})
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")  # names all filters
+    plan = df._jdf.queryExecution().explainString(formatted)
+    plan = plan[plan.index("PushedFilters") :].splitlines()[0]
+    assert "GreaterThanOrEqual(offset,10)" in plan and "LessThan(offset,20)" in plan
+    found = {(r["partition"], r["offset"]) for r in df.select("partition", "offset").collect()}
+    every = {(r["partition"], r["offset"]) for r in records.select("partition", "offset").collect()}
+    assert found == {(p, o) for p, o in every if not (p == 0 and not 10 <= o < 20) and not (p == 1 and o < 5)}

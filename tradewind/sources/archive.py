@@ -15,9 +15,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_archive_stock(spark: SparkSession, path: str, stock: str) -> DataFrame:
-    """One stock's archived trades, read from that stock's directory only.
+    """One stock's archived trades, without reading the other stocks' parts.
 
-    The equality is on the partition column, so Spark prunes every other
-    stock's directory before listing files. Codes compare exactly as text.
+    In an archive laid out by stock, Spark prunes every other stock's directory;
+    in a flat table the scan skips row groups. Codes compare exactly as text.
     """
     return read_archive(spark, path).where(F.col("stock") == F.lit(stock))

@@ -44,12 +44,18 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     return records.select(*cols).distinct()
 
 
-def _offset_bound(offsets: Mapping[int, int]) -> Column:
-    """The map's offset for the row's partition, null for partitions not in it."""
-    bound = F.lit(None).cast("bigint")
-    for partition, offset in sorted(offsets.items()):
-        bound = F.when(F.col("partition") == F.lit(int(partition)), F.lit(int(offset))).otherwise(bound)
-    return bound
+def _in_offsets(starting: Mapping[int, int], ending: Mapping[int, int]) -> Column:
+    """Whether a record lies in its partition's range, as plain comparisons that a scan can skip by."""
+    partitions = sorted({*starting, *ending})
+    inside = ~F.col("partition").isin(partitions)
+    for partition in partitions:
+        own = F.col("partition") == partition
+        if partition in starting:
+            own = own & (F.col("offset") >= starting[partition])
+        if partition in ending:
+            own = own & (F.col("offset") < ending[partition])
+        inside = inside | own
+    return inside
 
 
 def records_in_range(
@@ -72,13 +78,11 @@ def records_in_range(
         raise ValueError(f"unknown ending offsets {ending_offsets!r}")
     if starting_offsets == "latest":
         return distinct_records(records.where(F.lit(False)))
-    offset = F.col("offset")
-    cond = F.lit(True)
-    if not isinstance(starting_offsets, str) and starting_offsets:
-        cond = cond & (offset >= F.coalesce(_offset_bound(starting_offsets), offset))
-    if not isinstance(ending_offsets, str) and ending_offsets:
-        cond = cond & (offset < F.coalesce(_offset_bound(ending_offsets), offset + 1))
-    return distinct_records(records.where(cond))
+    starting = {} if isinstance(starting_offsets, str) else starting_offsets
+    ending = {} if isinstance(ending_offsets, str) else ending_offsets
+    if not starting and not ending:
+        return distinct_records(records)
+    return distinct_records(records.where(_in_offsets(starting, ending)))
 
 
 def trade_topic_stream(
