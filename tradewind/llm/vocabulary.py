@@ -75,7 +75,7 @@ class Remembered(dict):
     ``longest`` characters are worked out each time.
     """
 
-    def __init__(self, work: Callable, size: int = 200_000, longest: int = 48):
+    def __init__(self, work: Callable, size: int = 100_000, longest: int = 48):
         super().__init__()
         self.work, self.size, self.longest, self.earlier = work, size, longest, {}
 
