@@ -37,7 +37,6 @@ PAIRS = [
     ("hourly_stats_from_drops", jobs.HOURLY_STATS_FROM_DROPS_SQL),
     ("quarantine_reason_counts", jobs.QUARANTINE_REASON_COUNTS_SQL),
     ("republished_trades", jobs.REPUBLISHED_TRADES_SQL),
-    ("rate_limited_ingest", jobs.RATE_LIMITED_INGEST_SQL),
 ]
 
 

@@ -88,9 +88,8 @@ def test_versions_and_failed_write(spark, work_dir):
     for v in range(4):
         store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 10 + v))
     names = sorted(os.listdir(store.path))
-    # The first version is kept (the store did not write it in this run's upserts
-    # beyond creating it); only the newest two written versions remain.
-    assert names == ["v00000000", "v00000003", "v00000004"]
+    # Readers may still hold replaced versions, so all stay for now.
+    assert names == [f"v{n:08d}" for n in range(5)]
     os.makedirs(os.path.join(store.path, "v00000005"))  # an uncommitted version
     assert _volume(store) == 13
     store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 20))
@@ -108,3 +107,15 @@ def test_failed_upsert_keeps_current_version(spark, work_dir):
         store.upsert(bad)
     assert sorted(os.listdir(store.path)) == ["v00000000"]
     assert _volume(store) == 5
+
+
+def test_a_reader_outlives_later_upserts(spark, work_dir):
+    rows = spark.createDataFrame([(3, "AAA", Decimal("1.5"), Decimal("2.5"), 10)], REPORT)
+    store = ParquetReportStore.create(spark, os.path.join(work_dir, "held"), rows)
+    held = store.read()
+    for _ in range(4):
+        store.upsert(rows)
+    assert held.count() == 1
+    store.keep_seconds = 0
+    store.upsert(rows)
+    assert len(store._versions()) == 1 and store.read().count() == 1

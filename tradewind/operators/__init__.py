@@ -4,7 +4,7 @@ Each operator works the same on a batch table and on a stream where Spark
 allows it, and uses only built-in expressions.
 """
 
-from tradewind.operators.batches import capped_batch_counts, plan_capped_batches
+from tradewind.operators.batches import plan_capped_batches
 from tradewind.operators.changelog import (
     changelog_messages,
     decoded_changelog,
@@ -26,7 +26,6 @@ from tradewind.operators.stats import hourly_stats, merge_stats, window_stats
 from tradewind.operators.windows import tumbling_window, with_window
 
 __all__ = [
-    "capped_batch_counts",
     "changelog_messages",
     "changelog_vs_archive",
     "decode_payloads",

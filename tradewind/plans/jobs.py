@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradewind.operators import batches, changelog, parse, reconcile, report, stats, windows
+from tradewind.operators import changelog, parse, reconcile, report, stats, windows
 from tradewind.plans import tables
 from tradewind.schemas import TRADE_COLUMNS
 from tradewind.sources.topic import distinct_records, records_in_range
@@ -309,27 +309,6 @@ SELECT trans_id, min(stock) AS stock, count(*) AS publications, min(volume) AS v
 FROM trades WHERE ts IS NOT NULL GROUP BY trans_id HAVING count(*) > 1"""
 
 
-def rate_limited_ingest(spark: SparkSession, tables_dir: str, cap: int = 10000) -> DataFrame:
-    """Records per micro-batch when the topic backlog is drained at ``cap`` per batch."""
-    return batches.capped_batch_counts(tables.trade_messages(spark, tables_dir), cap)
-
-
-RATE_LIMITED_INGEST_SQL = """
-WITH records AS (SELECT DISTINCT topic, "partition", "offset" FROM trade_messages),
-parts AS (SELECT topic, "partition", min("offset") AS first_offset FROM records GROUP BY 1, 2),
-numbered AS (
-  SELECT *, row_number() OVER (ORDER BY topic, "partition") - 1 AS pidx, count(*) OVER () AS p FROM parts
-),
-sized AS (SELECT *, greatest(10000 // p, 1) AS q FROM numbered),
-grouped AS (SELECT *, greatest(least(p, 10000 // q), 1) AS g FROM sized),
-planned AS (
-  SELECT floor((r."offset" - s.first_offset) / s.q) * ceil(s.p / s.g) + floor(s.pidx / s.g) AS b
-  FROM records r JOIN grouped s USING (topic, "partition")
-)
-SELECT CAST(row_number() OVER (ORDER BY b) - 1 AS BIGINT) AS batch_id, count(*) AS records
-FROM planned GROUP BY b"""
-
-
 # --------------------------------------------------------------------------
 # Windows and statistics
 # --------------------------------------------------------------------------

@@ -16,6 +16,7 @@ Rows stored before the engine (five columns only) read back with a null
 from __future__ import annotations
 
 import re
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,26 +31,28 @@ class ParquetReportStore:
     next version, so readers always see a complete table, a failed write
     leaves the current version untouched (a version counts once Spark has
     committed it), and no file the store did not write is ever removed.
-    Versions this store object wrote earlier in the same run are pruned down
-    to the newest ``keep`` of them.
+    A version that this store object wrote is removed once a newer one has
+    replaced it for ``keep_seconds``, so a reader has that long to finish.
     """
 
     VERSION = re.compile(r"v(\d{8})")
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+    def __init__(self, spark: SparkSession, path: str, keep_seconds: float = 3600):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keep = max(1, keep)
-        self._written: list[str] = []
+        self.keep_seconds = keep_seconds
+        self._newest: str | None = None
+        self._replaced: list[tuple[float, str]] = []
 
     @classmethod
-    def create(cls, spark: SparkSession, path: str, rows: DataFrame, keep: int = 2) -> "ParquetReportStore":
+    def create(cls, spark: SparkSession, path: str, rows: DataFrame, keep_seconds: float = 3600) -> "ParquetReportStore":
         """Start a store at an empty ``path`` whose first version holds ``rows``."""
-        store = cls(spark, path, keep)
+        store = cls(spark, path, keep_seconds)
         if store._versions():
             raise ValueError(f"a report store already exists at {path}")
         cols = [c for c in STORED_REPORT.fieldNames() if c in rows.columns]
         rows.select(*cols).write.mode("errorifexists").parquet(store._version_path(0))
+        store._newest = store._version_path(0)
         return store
 
     def _fs(self):
@@ -104,13 +107,15 @@ class ParquetReportStore:
             jvm, _, fs = self._fs()
             fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
             raise
-        self._written.append(target)
+        if self._newest:
+            self._replaced.append((time.monotonic(), self._newest))
+        self._newest = target
         self._prune()
 
     def _prune(self) -> None:
         jvm, _, fs = self._fs()
-        while len(self._written) > self.keep:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._written.pop(0)), True)
+        while self._replaced and time.monotonic() - self._replaced[0][0] >= self.keep_seconds:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self._replaced.pop(0)[1]), True)
 
 
 def quoted(name: str, dialect: str = "ansi") -> str:

@@ -23,7 +23,7 @@ from tradewind.plans.jobs import (
     parsed_lines_sql,
     upsert_select_sql,
 )
-from tradewind.schemas import DROP_LINE, STATS
+from tradewind.schemas import DROP_LINE, RECORD, STATS
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, last_message_per_key
 from tradewind.operators.parse import well_formed
@@ -149,6 +149,14 @@ def app_changelog(spark: SparkSession, topic_path: str) -> DataFrame:
     return last_message_per_key(spark, topic_path)
 
 
+def ingest_records(records: DataFrame, work_dir: str) -> DataFrame:
+    """Ingest topic records batch by batch into the work folder; return how many each batch held."""
+    spark = records.sparkSession
+    out = f"{work_dir}/records"
+    drain([capture_batches(records, out, f"{work_dir}/checkpoint", "append")])
+    return read_captured(spark, out, RECORD).groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+
+
 def ingest_landed_files(lines: DataFrame, work_dir: str) -> DataFrame:
     """Ingest landed files batch by batch; return files and lines per batch.
 
@@ -256,6 +264,7 @@ __all__ = [
     "complete_snapshots",
     "incremental_updates",
     "ingest_landed_files",
+    "ingest_records",
     "late_trade_revision",
     "report_trade_stream",
     "run_app",
