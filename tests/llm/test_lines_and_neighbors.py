@@ -21,31 +21,46 @@ def test_widespread_lines_equal_brute_force(spark):
         chance.shuffle(lines)
         rows.append((i, "\n".join(lines), f"site {chance.randrange(40)}", "x"))
     rows += [(500, None, "site 1", None), (501, "", "site 1", None), (502, "menu 29", "site 1", None), (503, "menu 29\n" + "own words " * 9, None, None)]
+    rows += [(504, "menu 29\n\nmenu 28\nown", "site 1", None), (None, "menu 29\nno id", "site 1", None), (-1, "menu 29\nthe first", None, None)]
     rows.append(rows[0])
 
-    sites = defaultdict(set)
-    for _, text, site, _ in rows:
+    sites, first = defaultdict(set), {}
+    for i, text, site, _ in rows:
         for line in (text or "").split("\n"):
             if site and line.strip():
                 sites[line.strip(" ")].add(site)
+            if i is not None:
+                first[line.strip(" ")] = min(i, first.get(line.strip(" "), i))
     widespread = {line for line, found in sites.items() if len(found) >= 10}
     assert 0 < len(widespread) < len(shared)
 
-    def cleaned(text: str | None) -> tuple[str | None, int]:
+    def cleaned(i: int | None, text: str | None) -> tuple[str | None, int]:
         lines = (text or "").split("\n")
-        kept = [line for line in lines if line.strip(" ") not in widespread]
-        shorter = "\n".join(kept)
-        return (shorter, len(lines) - len(kept)) if len(kept) < len(lines) and len(shorter) > len(text) / 2 else (text, 0)
+        if not any(line.strip() and line.strip(" ") not in widespread for line in lines):
+            return text, 0
+        kept = [line for line in lines if line.strip(" ") not in widespread or first[line.strip(" ")] == i]
+        return "\n".join(kept), len(lines) - len(kept)
 
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, line string")
     found = without_widespread_lines(documents)
     assert found.columns == [*documents.columns, "lines_removed"]
-    key = lambda row: (row[0], str(row))
-    expected = [(i, cleaned(text)[0], site, extra, cleaned(text)[1]) for i, text, site, extra in rows]
+    key = str
+    expected = [(i, cleaned(i, text)[0], site, extra, cleaned(i, text)[1]) for i, text, site, extra in rows]
     assert sorted(map(tuple, found.collect()), key=key) == sorted(expected, key=key)
     assert without_widespread_lines(documents.limit(0)).count() == 0
 
 
+def test_short_texts_lose_widespread_lines_and_copied_articles_stay(spark):
+    notice = "This notice stands on every site and is longer than the text around it."
+    article = "An article that every site has.\nIts second line."
+    rows = [(i, f"own {i}\n{notice}", f"site {i}") for i in range(12)]
+    rows += [(20 + i, f"{article}\nsite {i}", f"site {i}") for i in range(12)] + [(40, article, "site 1")]
+    found = {r["doc_id"]: r["text"] for r in without_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == (
+        {0: rows[0][1], 20: rows[12][1], 40: article} | {i: f"own {i}" for i in range(1, 12)} | {20 + i: f"site {i}" for i in range(1, 12)}
+    )
+
+
 def test_neighbors_against_brute_force(spark):
     data = np.random.default_rng(13).standard_normal((600, 16))
     data[100:130] = data[0]  # ties: more copies than neighbours asked for

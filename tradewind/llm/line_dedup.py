@@ -23,47 +23,54 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
-def widespread_lines(documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of lines that appear on at least ``min_sites`` sites, as column ``line``.
+def widespread_lines(
+    documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES, id_column: str = "doc_id"
+) -> DataFrame:
+    """Lines that appear on at least ``min_sites`` sites: their hash ``line``, and ``first``, the smallest id with it.
 
-    Rows with a null site or text don't count. Lines seen in fewer than
-    ``min_sites`` texts are set aside before any sketch is made.
+    Rows with a null site or text don't count as sites. Lines seen in fewer
+    than ``min_sites`` texts are set aside before any sketch is made.
     """
-    lines = documents.where(F.col(site_column).isNotNull()).select(
-        F.xxhash64(F.col(site_column).cast("string")).alias("site"),
+    site = F.col(site_column)
+    lines = documents.select(
+        F.when(site.isNotNull(), F.xxhash64(site.cast("string"))).alias("site"),
+        F.col(id_column).alias("id"),
         F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"),
     ).where("line IS NOT NULL")
-    frequent = lines.groupBy("line").count().where(F.col("count") >= min_sites).select("line")
-    candidates = lines.join(frequent, "line", "left_semi")
-    spread = candidates.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
-    clear = spread.where(F.col("sites") > min_sites * (1 + DOUBT) + 1).select("line")
+    frequent = (
+        lines.groupBy("line").agg(F.count("site").alias("texts"), F.min("id").alias("first")).where(F.col("texts") >= min_sites)
+    )
+    candidates = lines.where("site IS NOT NULL").select("site", "line").join(frequent.select("line", "first"), "line")
+    spread = candidates.groupBy("line", "first").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+    clear = spread.where(F.col("sites") > min_sites * (1 + DOUBT) + 1).select("line", "first")
     doubtful = spread.where(F.col("sites").between(min_sites * (1 - DOUBT) - 1, min_sites * (1 + DOUBT) + 1)).select("line")
     exact = (
         candidates.join(doubtful, "line", "left_semi")
         .distinct()
-        .groupBy("line")
+        .groupBy("line", "first")
         .count()
         .where(F.col("count") >= min_sites)
-        .select("line")
+        .select("line", "first")
     )
     return clear.unionByName(exact)
 
 
 def without_widespread_lines(
-    documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES, most_of_text: float = 0.5
+    documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES, id_column: str = "doc_id"
 ) -> DataFrame:
     """The documents without their widespread lines, and ``lines_removed`` as a last column.
 
-    Every input row comes back once. Lines are taken out wherever they appear.
-    A text of which they make up ``most_of_text`` or more is itself a copy that
-    many sites have, not a page with boilerplate around it: it stays whole, for
-    near-duplicate removal to judge. Null texts stay null.
+    Every input row comes back once. The document with the smallest id keeps a
+    widespread line, so an article that many sites have is not lost; all others
+    lose it. A text with no line of its own is itself such a copy, not a page
+    with boilerplate around it: it stays whole, for near-duplicate removal to
+    judge. Null texts stay null.
 
     Texts are matched with their lines by a hash of the text, so rows with null
     or repeated ids are safe, and two texts with the same hash can't harm each
     other: only lines that are widespread anywhere are ever removed.
     """
-    widespread = widespread_lines(documents, site_column, text_column, min_sites)
+    widespread = widespread_lines(documents, site_column, text_column, min_sites, id_column)
     key = F.xxhash64(F.col(text_column))
     in_text = (
         documents.where(F.col(text_column).isNotNull())
@@ -71,17 +78,21 @@ def without_widespread_lines(
         .join(widespread, "line")
         .distinct()
         .groupBy("_text_key")
-        .agg(F.collect_set("line").alias("_widespread"))  # never longer than one text's lines
+        .agg(F.collect_list(F.struct("line", "first")).alias("_widespread"))  # never longer than one text's lines
     )
+    elsewhere = F.filter("_widespread", lambda found: ~found["first"].eqNullSafe(F.col(id_column)))
+    own = F.array_except(line_hashes(F.col(text_column)), F.col("_widespread.line"))
     lines = F.split(F.col(text_column), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_widespread", F.xxhash64(F.trim(line))))
-    marked = documents.withColumn("_text_key", key).join(in_text, "_text_key", "left").withColumn(
-        "_kept", F.when(F.col("_widespread").isNotNull(), kept)
+    kept = F.filter(lines, lambda line: ~F.array_contains("_elsewhere", F.xxhash64(F.trim(line))))
+    marked = (
+        documents.withColumn("_text_key", key)
+        .join(in_text, "_text_key", "left")
+        .withColumn("_elsewhere", F.when(F.exists(own, lambda line: line.isNotNull()), elsewhere["line"]))
+        .withColumn("_kept", F.when(F.size("_elsewhere") > 0, kept))
     )
-    shorter = F.array_join("_kept", "\n")
-    cut = F.col("_kept").isNotNull() & (F.length(shorter) > (1 - most_of_text) * F.length(text_column))
+    cut = F.col("_kept").isNotNull()
     columns = [
-        F.when(cut, shorter).otherwise(F.col(name)).alias(name) if name == text_column else F.col(f"`{name}`")
+        F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(name)).alias(name) if name == text_column else F.col(f"`{name}`")
         for name in documents.columns
         if name != "lines_removed"
     ]
@@ -89,6 +100,6 @@ def without_widespread_lines(
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's text without the lines that half of all sites share."""
+    """Every document's text without the lines that half of all sites share, but for each line's first document."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
     return without_widespread_lines(documents).select("doc_id", "text", "lines_removed")
