@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tradewind.llm import shingle_join
+from tradewind.llm import repeats, shingle_join
 from tradewind.llm.components import connected_components
 from tradewind.llm.repeats import maximal_repeats, remove_repeats
 from tradewind.llm.shingle_join import similar_documents
@@ -39,9 +39,8 @@ def _frame(spark, texts):
     return spark.createDataFrame([(3 * i, t, -i) for i, t in enumerate(texts)], "doc_id long, text string, id long")
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_repeats_equal_brute_force(spark, seed):
-    texts = _texts(seed)
+def _without_repeats(texts):
+    """Bytes, removed bytes, removed runs and the rest of each text by brute force."""
     seen: dict[bytes, int] = {}
     want = {}
     for i, text in enumerate(texts):
@@ -52,11 +51,37 @@ def test_repeats_equal_brute_force(spark, seed):
                 gone[at : at + 50] = [True] * 50
         runs = sum(g and not (at and gone[at - 1]) for at, g in enumerate(gone))
         want[3 * i] = (len(data), sum(gone), runs, bytes(b for b, g in zip(data, gone) if not g))
+    return want
+
+
+@pytest.mark.parametrize("crowd", [20_000, 3])
+@pytest.mark.parametrize("seed", [1, 2])
+def test_repeats_equal_brute_force(spark, monkeypatch, seed, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # small ones deal most strings out by their own hashes
+    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    texts = _texts(seed)
     rows = remove_repeats(_frame(spark, texts)).collect()
-    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == want
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == _without_repeats(texts)
     assert len(rows) == len(texts)
 
 
+def test_strings_around_a_common_line_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", 50, raising=False)
+    monkeypatch.setattr(repeats, "SAMPLE", 1, raising=False)
+    scan = repeats.maximal_repeats
+
+    def scan_few(texts, owners):
+        assert len(texts) < 200
+        return scan(texts, owners)
+
+    monkeypatch.setattr(repeats, "maximal_repeats", scan_few)
+    chance = random.Random(5)
+    own = lambda: " ".join(str(chance.randrange(10**9)) for _ in range(8))
+    texts = [f"{own()}\nLicensed to everyone under the terms of the licence that is named below.\n{own()}" for _ in range(400)]
+    rows = remove_repeats(_frame(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == _without_repeats(texts)
+
+
 def test_maximal_repeats_have_all_occurrences():
     import numpy as np
 

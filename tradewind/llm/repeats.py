@@ -16,6 +16,11 @@ The strings around each such anchor meet in one task. Their sorted suffixes and
 the common prefixes of neighbours form a tree of intervals, which a scan with a
 stack visits. An interval whose suffixes follow different bytes is a maximal
 repeat: it comes out with all its occurrences.
+
+Where very many strings have one anchor, as around a license line, they would
+not fit into one task. They are dealt out by their own hashes instead, and each
+task first settles what repeats among its own texts, so that it passes a string
+on for its smallest id only.
 """
 
 from __future__ import annotations
@@ -39,6 +44,10 @@ PLACES = LENGTH - ANCHOR + 1
 CHUNK = 512
 #: Texts are hashed together until they have about so many bytes.
 BLOCK = 1 << 19
+#: Strings around one anchor that a task compares at most, give or take what a sample can tell.
+CROWD = 20_000
+#: One text in so many is searched for crowded anchors.
+SAMPLE = 32
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -131,12 +140,41 @@ def dealt(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, buckets: int)
     Inside a bucket 32 more bits tell hashes apart; where they don't, two
     different anchors pass for one and are told apart by their text later.
     """
-    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
+    columns = {"ids": ids, "starts": starts.astype(np.int32), "hashes": (hashes >> np.uint64(32)).astype(np.uint32)}
+    return packed((hashes % np.uint64(buckets)).astype(np.int64), columns)
+
+
+def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One row for each bucket, with its part of every column as bytes."""
     order = np.argsort(bucket, kind="stable")
     numbers, firsts = np.unique(bucket[order], return_index=True)
-    columns = {"ids": ids, "starts": starts.astype(np.int32), "hashes": (hashes >> np.uint64(32)).astype(np.uint32)}
-    packed = {name: [planes(part) for part in np.split(column[order], firsts[1:])] for name, column in columns.items()}
-    return pd.DataFrame({"bucket": numbers} | packed)
+    parts = {name: [planes(part) for part in np.split(column[order], firsts[1:])] for name, column in columns.items()}
+    return pd.DataFrame({"bucket": numbers} | parts)
+
+
+def crowded_strings(texts: list[bytes], known: list[np.ndarray], crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text number, start and two hashes of each string whose anchor is crowded."""
+    owner, first, last, hashes = anchored(texts, known)
+    chosen = np.isin(hashes, crowded)
+    owner, first, counts = owner[chosen], first[chosen], (last - first + 1)[chosen]
+    start = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    owner = np.repeat(owner, counts)
+    lengths = np.array([len(text) for text in texts], np.int64)
+    at = (np.cumsum(lengths) - lengths)[owner] + start
+    words = eight_bytes(np.frombuffer(b"".join(texts) + bytes(8), np.uint8))
+    parts = [words[at + i] for i in (0, 8, 16, 24, 32, 40, LENGTH - 8)]
+    return owner, start, mix(*parts), mix(*reversed(parts))
+
+
+def later_copies(ids: np.ndarray, hashes: np.ndarray, hashes2: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same two hashes."""
+    order = np.lexsort((ids, hashes2, hashes))
+    first = np.ones(len(order), bool)
+    first[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (hashes2[order[1:]] != hashes2[order[:-1]])
+    smallest = ids[order[first]][np.cumsum(first) - 1]
+    later = np.zeros(len(order), bool)
+    later[order] = ids[order] > smallest
+    return later
 
 
 def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -198,8 +236,58 @@ def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[in
             stack.append((shared, start))
 
 
-def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
-    """Spans (id, start, end) of repeats of earlier documents, for rows (id, text binary)."""
+def crowded_anchors(texts: DataFrame) -> np.ndarray:
+    """Hashes of the anchors of about CROWD strings or more, by a sample of the rows (id, text, known)."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in blocks(batch):
+                yield pd.DataFrame({"anchor": anchored(block["text"].tolist(), [pairs(k) for k in block["known"]])[3].view(np.int64)})
+
+    counts = texts.mapInPandas(find, "anchor long").groupBy("anchor").count()
+    found = counts.where(F.col("count") >= max(2, CROWD // SAMPLE)).select("anchor").collect()
+    return np.array([row["anchor"] for row in found], np.int64).view(np.uint64)
+
+
+def crowded_spans(texts: DataFrame, crowded: np.ndarray, buckets: int) -> DataFrame:
+    """Spans (id, start, end) of repeats among the strings with crowded anchors, for rows (id, text, known)."""
+    def combined(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        ids, starts, hashes, hashes2 = map(np.concatenate, zip(*parts))
+        later = later_copies(ids, hashes, hashes2)
+        # Repeats found here need no further comparison: buckets below 0 only gather them by id.
+        bucket = np.where(later, -1 - ids % buckets, (hashes % np.uint64(buckets)).astype(np.int64))
+        hashes[later] = hashes2[later] = 0
+        return packed(bucket, {"ids": ids, "starts": starts.astype(np.int32), "hashes": hashes, "hashes2": hashes2})
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
+        for batch in batches:
+            for block in blocks(batch):
+                owner, *strings = crowded_strings(block["text"].tolist(), [pairs(k) for k in block["known"]], crowded)
+                parts.append((block["id"].to_numpy()[owner], *strings))
+                size += len(owner)
+                if size > 1_000_000:
+                    yield combined(parts)
+                    parts, size = [], 0
+        if size:
+            yield combined(parts)
+
+    def spans(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, starts = unpacked(rows["ids"], np.int64), unpacked(rows["starts"], np.int32).astype(np.int64)
+        if rows["bucket"].iloc[0] >= 0:
+            later = later_copies(ids, unpacked(rows["hashes"], np.uint64), unpacked(rows["hashes2"], np.uint64))
+            ids, starts = ids[later], starts[later]
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        apart = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + LENGTH)
+        first, last = np.append(True, apart)[: len(ids)], np.append(apart, True)[: len(ids)]
+        return pd.DataFrame({"id": ids[first], "start": starts[first], "end": starts[last] + LENGTH})
+
+    kind = "bucket long, ids binary, starts binary, hashes binary, hashes2 binary"
+    return texts.mapInPandas(find, kind).groupBy("bucket").applyInPandas(spans, "id long, start int, end int")
+
+
+def repeated_spans(texts: DataFrame, buckets: int, sample: DataFrame) -> DataFrame:
+    """Spans (id, start, end) of repeats of earlier documents, for rows (id, text binary) and a sample of them."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(i, *chunk) for i, text in zip(batch["id"], batch["text"]) for chunk in chunks(text)]
@@ -211,14 +299,16 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
 
     known = copied.groupBy("id").agg(flat_spans().alias("known"))
     rest = texts.join(known, "id", "left")
+    crowded = crowded_anchors(sample.join(known, "id", "left"))
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
         for batch in batches:
             for block in blocks(batch):
                 owner, start, _, hashes = anchored(block["text"].tolist(), [pairs(k) for k in block["known"]])
-                parts.append((block["id"].to_numpy()[owner], start, hashes))
-                size += len(owner)
+                others = ~np.isin(hashes, crowded)
+                parts.append((block["id"].to_numpy()[owner[others]], start[others], hashes[others]))
+                size += len(parts[-1][0])
                 if size > 2_000_000:
                     yield dealt(*map(np.concatenate, zip(*parts)), buckets)
                     parts, size = [], 0
@@ -265,7 +355,8 @@ def repeated_spans(texts: DataFrame, buckets: int) -> DataFrame:
     strings = rest.join(wanted, "id").mapInPandas(cut_strings, "bucket int, id long, start int, text binary")
     small = strings.groupBy("bucket").applyInPandas(repeats, "id long, start int, end int")
     # The last string that starts in a chunk reaches beyond it.
-    return copied.select("id", "start", (F.col("end") + LENGTH - 1).alias("end")).unionByName(small)
+    found = copied.select("id", "start", (F.col("end") + LENGTH - 1).alias("end")).unionByName(small)
+    return found.unionByName(crowded_spans(rest, crowded, buckets)) if len(crowded) else found
 
 
 def flat_spans() -> Column:
@@ -294,7 +385,8 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
     texts = rows.where("id IS NOT NULL").repartition("id")  # one shuffle of the texts serves all steps
-    spans = repeated_spans(texts, buckets).groupBy("id").agg(flat_spans().alias("spans"))
+    sample = rows.where(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0))
+    spans = repeated_spans(texts, buckets, sample).groupBy("id").agg(flat_spans().alias("spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
