@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradewind.llm.decontaminate import without_leaks
 from tradewind.llm.lineage import shared_folder
-from tradewind.llm.line_dedup import without_widespread_lines
+from tradewind.llm.line_dedup import half_of_sites, without_widespread_lines
 from tradewind.llm.quality import learn_rules, learned_labels, score_quality
 from tradewind.llm.shingle_join import similar_documents
 from tradewind.llm.streaming_bpe import encoded_texts
@@ -29,8 +29,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the lines that many sites share out of all texts."""
-    cleaned = without_widespread_lines(docs).select(*docs.columns)
+    """Take the lines that half of all sites share out of all texts but the first with each."""
+    cleaned = without_widespread_lines(docs, min_sites=half_of_sites(docs)).select(*docs.columns)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

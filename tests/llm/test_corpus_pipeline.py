@@ -17,7 +17,7 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer_dir):
     texts = {i: prose() if i % 3 else junk() for i in range(90)}
     texts[91] = texts[1]
     texts[92] = f"{prose()} {question} {prose()}"
-    for i in range(1, 60, 3):
+    for i in range(1, 90, 3):  # on 30 of 50 sites
         texts[i] += "\nAccept all cookies"
     rows = [(i, text, "en", f"site {i % 50}", len(text)) for i, text in texts.items()] + [(93, None, None, None, None), (94, "", None, None, 0)]
     tables = {

@@ -6,8 +6,9 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from tradewind.llm.line_dedup import without_widespread_lines
+from tradewind.llm.line_dedup import documents_without_boilerplate, without_widespread_lines
 from tradewind.llm.neighbors import nearest_neighbors
 
 
@@ -61,6 +62,17 @@ def test_short_texts_lose_widespread_lines_and_copied_articles_stay(spark):
     )
 
 
+@pytest.mark.parametrize("sites", [1, 6, 40])
+def test_lines_of_half_the_sites_are_boilerplate(spark, tmp_path, sites):
+    half = max(2, sites // 2)
+    rows = [
+        (i, f"own {i}" + "\non half of the sites" * (i < half) + "\non fewer sites" * (i < half - 1), f"site {i}") for i in range(sites)
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["text"] for r in documents_without_boilerplate(spark, str(tmp_path)).collect()}
+    assert found == {i: text if i == 0 or sites == 1 else text.replace("\non half of the sites", "") for i, text, _ in rows}
+
+
 def test_neighbors_against_brute_force(spark):
     data = np.random.default_rng(13).standard_normal((600, 16))
     data[100:130] = data[0]  # ties: more copies than neighbours asked for

@@ -23,6 +23,12 @@ def line_hashes(text: Column) -> Column:
     return F.transform(F.split(text, "\n"), lambda line: F.when(F.trim(line) != "", F.xxhash64(F.trim(line))))
 
 
+def half_of_sites(documents: DataFrame, site_column: str = "source") -> int:
+    """Half of the table's distinct sites, rounded up, but two at least: one site alone shares nothing."""
+    sites = documents.select(F.count_distinct(site_column)).first()[0]
+    return max(2, -(-sites // 2))
+
+
 def widespread_lines(
     documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES, id_column: str = "doc_id"
 ) -> DataFrame:
@@ -102,4 +108,4 @@ def without_widespread_lines(
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the lines that half of all sites share, but for each line's first document."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
-    return without_widespread_lines(documents).select("doc_id", "text", "lines_removed")
+    return without_widespread_lines(documents, min_sites=half_of_sites(documents)).select("doc_id", "text", "lines_removed")
