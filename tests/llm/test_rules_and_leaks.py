@@ -25,3 +25,12 @@ def test_replaced_words_do_not_hide_a_leak(spark):
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, "too short"), (9, None)], "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents, benchmark).collect()}
     assert found == {(0, 7), (1, 7)}
+
+
+def test_one_replaced_word_does_not_hide_a_short_item(spark):
+    items = {n: [f"word{n}x{i}" for i in range(n)] for n in (5, 6, 7, 8)}
+    texts = {(n, at): ["before", *item[:at], "other", *item[at + 1 :], "after"] for n, item in items.items() for at in range(n)}
+    documents = spark.createDataFrame([(10 * n + at, " ".join(text)) for (n, at), text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["n_equal"] for r in benchmark_leaks(documents, benchmark).collect()}
+    assert found == {(10 * n + at, n): n - 1 for n, at in texts}

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\w+")
 #: Places that count in a window; each mask misses other replaced words.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
+#: Items of up to SHORT_WORDS words also need these, which miss any one of five words.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SHORT_WORDS = 7
 WINDOW_WORDS = 13
 EQUAL_SHARE = 0.8
 #: Characters of benchmark text that one pass over the documents looks for.
@@ -59,8 +62,8 @@ class SeedIndex:
             if len(found) > MASKS[0][-1]:  # shorter items prove nothing
                 self.items.append((item_id, np.array([self.codes.setdefault(w, len(self.codes) + 1) for w in found], np.int64)))
         self.hashes, self.owners, self.places = [], [], []
-        for mask in MASKS:
-            parts = [(i, *seeds(codes, mask)) for i, (_, codes) in enumerate(self.items)]
+        for mask in MASKS + SHORT_MASKS:
+            parts = [(i, *seeds(codes, mask)) for i, (_, codes) in enumerate(self.items) if mask in MASKS or len(codes) <= SHORT_WORDS]
             hashes = np.concatenate([h for _, _, h in parts] or [np.zeros(0, np.uint64)])
             owners = np.concatenate([np.full(len(p), i) for i, p, _ in parts] or [np.zeros(0, np.int64)])
             places = np.concatenate([p for _, p, _ in parts] or [np.zeros(0, np.int64)])
@@ -74,7 +77,9 @@ class SeedIndex:
         get = self.codes.get
         codes = np.array([get(w, 0) for w in words(text)], np.int64)
         alignments: set[tuple[int, int]] = set()
-        for mask, hashes, owners, places in zip(MASKS, self.hashes, self.owners, self.places):
+        for mask, hashes, owners, places in zip(MASKS + SHORT_MASKS, self.hashes, self.owners, self.places):
+            if not len(hashes):
+                continue
             at, found = seeds(codes, mask)
             low, high = np.searchsorted(hashes, found, "left"), np.searchsorted(hashes, found, "right")
             for i in np.flatnonzero(high > low):
@@ -110,7 +115,7 @@ def benchmark_leaks(
     Returns (id, item, first_word, n_words, n_equal): the place of the largest
     overlap in the document's words. An overlap is a run of windows of
     WINDOW_WORDS words (all of a shorter item) of which EQUAL_SHARE are equal
-    in place. Null texts and items of fewer words than a seed never overlap.
+    in place. Null texts and items of fewer than five words never overlap.
 
     The benchmark goes to the executors PASS_CHARS at a time; a larger one
     takes more passes over the documents.
