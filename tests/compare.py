@@ -23,7 +23,7 @@ def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
+def _norm(v, digits=None):
     if v is None:
         return None
     if isinstance(v, dt.datetime):
@@ -35,7 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return repr(float(v))
+        return repr(float(v)) if digits is None else f"{v + 0.0:.{digits}g}"
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v).hex()
     if isinstance(v, dt.date):
@@ -45,12 +45,13 @@ def _norm(v):
     return v
 
 
-def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+def spark_rows(df, digits: int | None = None) -> Counter:
+    """Rows with their counts; ``digits`` is for sums of fractions, whose last bits depend on the order."""
+    return Counter(tuple(_norm(x, digits) for x in r) for r in df.collect())
 
 
-def duck_rows(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
+def duck_rows(con, sql: str, digits: int | None = None) -> Counter:
+    return Counter(tuple(_norm(x, digits) for x in r) for r in con.execute(sql).fetchall())
 
 
 def diff(spark_counter: Counter, duck_counter: Counter, limit: int = 5) -> str:

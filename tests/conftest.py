@@ -49,3 +49,12 @@ def sf_mid(data_root) -> str:
 def work_dir():
     """A fresh scratch folder for one test."""
     return tempfile.mkdtemp(prefix="run-test-", dir="/tmp")
+
+
+@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+def tables_dir(request, data_root) -> str:
+    """The small tables, and those with nulls, repeated rows and repeated keys if they are there."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} data folder")
+    return path

@@ -40,16 +40,6 @@ PAIRS = [
 ]
 
 
-@pytest.fixture(scope="module", params=["sf0.001", "odd"])
-def tables_dir(request, data_root):
-    path = os.path.join(data_root, request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
-    if not os.path.isdir(path):
-        pytest.skip(f"no {request.param} data folder")
-    return path
-
-
 @pytest.mark.parametrize("name,sql", PAIRS, ids=[p[0] for p in PAIRS])
 def test_job_equals_reference_sql(spark, tables_dir, name, sql):
     con = duckdb_views(tables_dir)

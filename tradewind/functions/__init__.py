@@ -5,9 +5,11 @@ expressions, so parsing and rendering stay inside whole-stage codegen.
 """
 
 from tradewind.functions.clock import (
+    epoch_hour,
     hour_of_day,
     legacy_trade_time,
     standard_trade_time,
+    utc_day,
     utc_text,
     utc_time_from_text,
 )
@@ -22,6 +24,7 @@ from tradewind.functions.text import (
 
 __all__ = [
     "decode_utf8",
+    "epoch_hour",
     "hour_of_day",
     "integer_field",
     "java_double_text",
@@ -32,6 +35,7 @@ __all__ = [
     "standard_trade_time",
     "strip_brackets",
     "trade_fields",
+    "utc_day",
     "utc_text",
     "utc_time_from_text",
 ]

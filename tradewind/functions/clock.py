@@ -104,3 +104,13 @@ def utc_text(ts: Column) -> Column:
 def hour_of_day(ts: Column) -> Column:
     """The UTC hour of day (0-23) of a timestamp, as an int."""
     return F.pmod(F.floor(F.unix_seconds(ts) / 3600), F.lit(24)).cast("int")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def epoch_hour(ts: Column) -> Column:
+    """Whole hours since 1970-01-01 00:00 UTC."""
+    return F.floor(F.unix_seconds(ts) / 3600)

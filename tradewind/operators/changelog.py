@@ -8,7 +8,7 @@ offset per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradewind.functions.clock import hour_of_day, utc_time_from_text
@@ -22,6 +22,10 @@ KEY_PATTERN = (
 )
 
 
+# Messages of one key that a single task looks at before re-sent ones are gone.
+STRETCH = 1_000_000
+
+
 def changelog_messages(stats: DataFrame) -> DataFrame:
     """One keyed text message per statistics row."""
     c = F.col
@@ -41,6 +45,34 @@ def latest_per_key(messages: DataFrame, order: str = "offset") -> DataFrame:
     return messages.groupBy("key").agg(F.max_by("value", order).alias("value"))
 
 
+def message_revisions(messages: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """A key's messages without those that repeat the value just before them.
+
+    Takes key, value, offset and timestamp; returns key, revision (counted
+    from 1 in offset order), value and published_at. A value that comes back
+    after another one is a new revision.
+
+    A log re-sends every key after every batch, so one key may have any number
+    of messages. Repeats are dropped within stretches of offsets first, each
+    key and stretch on its own; only what is left meets in the key's window.
+    """
+    def changes(rows: DataFrame, *keys: str) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy("offset")
+        earlier = F.lag(F.struct("value")).over(before)
+        return rows.withColumn("_earlier", earlier).where(
+            F.col("_earlier").isNull() | ~F.col("_earlier.value").eqNullSafe(F.col("value"))
+        ).drop("_earlier")
+
+    rows = messages.select(
+        "key", "value", "offset", "timestamp", F.floor(F.col("offset") / stretch).alias("_stretch")
+    )
+    kept = changes(changes(rows, "key", "_stretch"), "key")
+    number = F.row_number().over(Window.partitionBy("key").orderBy("offset"))
+    return kept.select(
+        "key", number.cast("long").alias("revision"), "value", F.col("timestamp").alias("published_at")
+    )
+
+
 def decoded_changelog(records: DataFrame) -> DataFrame:
     """Change-log records with key and value decoded as UTF-8 text."""
     return records.select(

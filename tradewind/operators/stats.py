@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.functions.clock import hour_of_day
 from tradewind.operators.windows import HOUR, with_window
 from tradewind.schemas import STATS_COLUMNS
 
@@ -75,3 +76,24 @@ def merge_stats(*parts: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
     )
     return merged.select(*STATS_COLUMNS)
+
+
+def against_usual(live: DataFrame, past: DataFrame) -> DataFrame:
+    """Each live window's volume beside the stock's usual volume at that hour of day.
+
+    ``usual_volume`` is the mean over the past windows that start at the same
+    UTC hour of day; hours without trades have no window and don't count as 0.
+    Without past windows it is null, and so is ``ratio``, also where the usual
+    volume is 0. The past is folded to 24 rows a stock before the join.
+    """
+    usual = (
+        past.where(F.col("stock").isNotNull())
+        .groupBy("stock", hour_of_day(F.col("window_start")).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("past_windows"), F.avg("volume").alias("usual_volume"))
+    )
+    return live.withColumn("hour", hour_of_day(F.col("window_start"))).join(usual, ["stock", "hour"], "left").select(
+        "stock", "window_start", "volume",
+        F.coalesce("past_windows", F.lit(0)).alias("past_windows"),
+        "usual_volume",
+        F.try_divide("volume", "usual_volume").alias("ratio"),
+    )

@@ -78,7 +78,7 @@ parsed AS (
 )"""
 
 
-_RECORD_LINES_SQL = """
+RECORD_LINES_SQL = """
 records AS (
   SELECT * FROM trade_messages
   QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "offset") = 1
@@ -87,7 +87,7 @@ record_lines AS (
   SELECT topic, "partition", "offset", decode(value) AS line FROM records
 )"""
 
-_TRADES_SQL = """
+_TRADES_CTE_SQL = """
 trades AS (
   SELECT trans_id, ts, stock, seller, buyer, price, volume FROM parsed WHERE reason IS NULL
 )"""
@@ -121,22 +121,22 @@ SELECT stock || ' ' || strftime(window_start, '%Y-%m-%d %H:%M:%S') || '.0 '
        || '|' || CAST(max_price AS VARCHAR) || '|' || CAST(volume AS VARCHAR) AS value
 FROM {source}"""
 
-_STANDARD_TRADES_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
-    + "," + _TRADES_SQL
+TRADES_SQL = (
+    "WITH" + RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
+    + "," + _TRADES_CTE_SQL
 )
 _LEGACY_TRADES_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', LEGACY_TIME_SQL)
-    + "," + _TRADES_SQL
+    "WITH" + RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', LEGACY_TIME_SQL)
+    + "," + _TRADES_CTE_SQL
 )
 DROP_TRADES_SQL = (
-    "WITH" + parsed_lines_sql("trade_drops", "file_name, line_no, file_mtime", STANDARD_TIME_SQL) + "," + _TRADES_SQL
+    "WITH" + parsed_lines_sql("trade_drops", "file_name, line_no, file_mtime", STANDARD_TIME_SQL) + "," + _TRADES_CTE_SQL
 )
-_ARCHIVE_TRADES_SQL = """
+ARCHIVE_TRADES_SQL = """
 archive_trades AS (
   SELECT trans_id, timezone('UTC', ts) AS ts, stock, seller, buyer, price, volume FROM trade_archive
 )"""
-_ARCHIVE_HOURLY_SQL = "WITH" + _ARCHIVE_TRADES_SQL + "," + hourly_stats_sql("archive_trades", "archive_hourly")
+_ARCHIVE_HOURLY_SQL = "WITH" + ARCHIVE_TRADES_SQL + "," + hourly_stats_sql("archive_trades", "archive_hourly")
 _CHANGELOG_LATEST_SQL = """
 latest AS (
   SELECT decode(key) AS key, arg_max(decode(value), "offset") AS value FROM stats_changelog GROUP BY 1
@@ -217,7 +217,7 @@ def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse.decode_payloads(_records(spark, tables_dir))
 
 
-DECODED_PAYLOADS_SQL = "WITH" + _RECORD_LINES_SQL + "\nSELECT line FROM record_lines"
+DECODED_PAYLOADS_SQL = "WITH" + RECORD_LINES_SQL + "\nSELECT line FROM record_lines"
 
 
 def parse_trades(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -230,7 +230,7 @@ def parse_trades(spark: SparkSession, tables_dir: str, strict: bool = False) ->
     return _trades(spark, tables_dir, "standard")
 
 
-PARSED_TRADES_SQL = _STANDARD_TRADES_SQL + "\nSELECT * FROM trades"
+PARSED_TRADES_SQL = TRADES_SQL + "\nSELECT * FROM trades"
 
 
 def parse_trades_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +247,7 @@ def malformed_trade_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MALFORMED_TRADE_RECORDS_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
+    "WITH" + RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
     + '\nSELECT topic, "partition", "offset", line, reason FROM parsed WHERE reason IS NOT NULL'
 )
 
@@ -271,7 +271,7 @@ def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 QUARANTINE_REASON_COUNTS_SQL = (
-    "WITH" + _RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
+    "WITH" + RECORD_LINES_SQL + "," + parsed_lines_sql("record_lines", 'topic, "partition", "offset"', STANDARD_TIME_SQL)
     + """
 SELECT CAST(timezone('UTC', r."timestamp") AS DATE) AS day, p.reason, count(*) AS records
 FROM parsed p JOIN records r USING (topic, "partition", "offset")
@@ -303,7 +303,7 @@ def republished_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-REPUBLISHED_TRADES_SQL = _STANDARD_TRADES_SQL + """
+REPUBLISHED_TRADES_SQL = TRADES_SQL + """
 SELECT trans_id, min(stock) AS stock, count(*) AS publications, min(volume) AS volume,
        CAST(sum(volume) - min(volume) AS BIGINT) AS extra_volume
 FROM trades WHERE ts IS NOT NULL GROUP BY trans_id HAVING count(*) > 1"""
@@ -318,7 +318,7 @@ def tumbling_window(spark: SparkSession, tables_dir: str, duration_seconds: int
     return windows.tumbling_window(_trades(spark, tables_dir, columns=["trans_id", "ts", "stock"]), duration_seconds)
 
 
-TUMBLING_WINDOW_SQL = _STANDARD_TRADES_SQL + """
+TUMBLING_WINDOW_SQL = TRADES_SQL + """
 SELECT trans_id, ts, stock, date_trunc('hour', ts) AS window_start,
        date_trunc('hour', ts) + INTERVAL 1 HOUR AS window_end
 FROM trades WHERE ts IS NOT NULL"""
@@ -329,7 +329,7 @@ def hourly_stock_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.hourly_stats(_trades(spark, tables_dir, columns=_STATS_INPUT))
 
 
-HOURLY_STOCK_STATS_SQL = _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "\nSELECT * FROM hourly"
+HOURLY_STOCK_STATS_SQL = TRADES_SQL + "," + hourly_stats_sql("trades") + "\nSELECT * FROM hourly"
 
 
 def hourly_stock_stats_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def stock_stats_by_duration(
     return stats.window_stats(_trades(spark, tables_dir, columns=_STATS_INPUT), duration_seconds)
 
 
-STOCK_STATS_BY_QUARTER_HOUR_SQL = _STANDARD_TRADES_SQL + f""",
+STOCK_STATS_BY_QUARTER_HOUR_SQL = TRADES_SQL + f""",
 bucketed AS (
   SELECT *, make_timestamp(CAST(floor(epoch_us(ts) / {QUARTER_HOUR * 1_000_000}) AS BIGINT)
                            * {QUARTER_HOUR * 1_000_000}) AS window_start
@@ -380,7 +380,7 @@ def hourly_stats_backfill_and_live(spark: SparkSession, tables_dir: str) -> Data
     return stats.hourly_stats(archived.unionByName(live))
 
 
-HOURLY_STATS_BACKFILL_AND_LIVE_SQL = _STANDARD_TRADES_SQL + "," + _ARCHIVE_TRADES_SQL + """,
+HOURLY_STATS_BACKFILL_AND_LIVE_SQL = TRADES_SQL + "," + ARCHIVE_TRADES_SQL + """,
 both_trades AS (
   SELECT * FROM archive_trades
   UNION ALL SELECT * FROM trades
@@ -397,7 +397,7 @@ def changelog_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 CHANGELOG_MESSAGES_SQL = (
-    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + MESSAGES_SELECT_SQL.format(source="hourly")
+    TRADES_SQL + "," + hourly_stats_sql("trades") + MESSAGES_SELECT_SQL.format(source="hourly")
 )
 
 
@@ -447,7 +447,7 @@ def report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 REPORT_ROWS_SQL = (
-    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
+    TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + "\nSELECT * FROM report"
 )
 
 
@@ -470,7 +470,7 @@ WHERE NOT EXISTS (SELECT 1 FROM {incoming} i WHERE i."Stock" = h."Stock" AND i."
 
 
 REPORT_UPSERT_SQL = (
-    _STANDARD_TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + upsert_select_sql("report")
+    TRADES_SQL + "," + hourly_stats_sql("trades") + "," + _report_sql("hourly") + upsert_select_sql("report")
 )
 CHANGELOG_REPORT_UPSERT_SQL = (
     "WITH" + _CHANGELOG_STATS_SQL + "," + _report_sql("published_stats") + upsert_select_sql("report")
@@ -507,7 +507,7 @@ def changelog_archive_reconciliation(spark: SparkSession, tables_dir: str) -> Da
     return reconcile.changelog_vs_archive(published, expected)
 
 
-CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + _ARCHIVE_TRADES_SQL + "," + hourly_stats_sql(
+CHANGELOG_ARCHIVE_RECONCILIATION_SQL = "WITH" + _CHANGELOG_STATS_SQL + "," + ARCHIVE_TRADES_SQL + "," + hourly_stats_sql(
     "archive_trades", "archive_hourly"
 ) + """
 SELECT coalesce(p.stock, a.stock) AS stock, coalesce(p.window_start, a.window_start) AS window_start,
