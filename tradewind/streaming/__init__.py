@@ -8,12 +8,14 @@ output, for the report).
 """
 
 from tradewind.streaming.app import OUTPUT_MODES, TradeApp
+from tradewind.streaming.checkpoint import saved_stats
 from tradewind.streaming.stats import (
     capture_batches,
     dedupe_records,
     drain,
     late_revisions,
     read_captured,
+    revise_batches,
     stats_stream,
     trades_stream,
 )
@@ -26,6 +28,8 @@ __all__ = [
     "drain",
     "late_revisions",
     "read_captured",
+    "revise_batches",
+    "saved_stats",
     "stats_stream",
     "trades_stream",
 ]

@@ -30,18 +30,26 @@ from tradewind.operators.parse import well_formed
 from tradewind.sources.archive import read_archive
 from tradewind.sources.topic import RECORD_ID
 from tradewind.streaming.app import TradeApp
+from tradewind.streaming.checkpoint import saved_stats
 from tradewind.streaming.stats import (
     capture_batches,
     drain,
-    late_revisions,
     parsed_stream,
     quarantine_stream,
     read_captured,
+    revise_batches,
     stats_stream,
     trades_stream,
 )
 
 COUNTED_STATS = T.StructType(STATS.fields + [T.StructField("trades", T.LongType())])
+# A window's values before and after the trades that came late.
+REVISION = T.StructType(
+    STATS.fields[:2]
+    + [T.StructField(f"prev_{f.name}", f.dataType) for f in STATS.fields[3:]]
+    + STATS.fields[3:]
+    + [T.StructField("late_trades", T.LongType())]
+)
 
 
 def _running_stats(records: DataFrame, work_dir: str, output_mode: str, time_mode: str,
@@ -73,8 +81,13 @@ def incremental_updates(records: DataFrame, work_dir: str, time_mode: str = "sta
 
 
 def late_trade_revision(records: DataFrame, work_dir: str) -> DataFrame:
-    """Windows that a later micro-batch revised, with values before and after."""
-    return late_revisions(incremental_updates(records, work_dir, with_count=True))
+    """Windows that a later micro-batch revised, with values before and after.
+
+    Each micro-batch writes its own revisions as it runs.
+    """
+    stats = stats_stream(trades_stream(records), with_count=True)
+    drain([revise_batches(stats, work_dir, f"{work_dir}/checkpoint")])
+    return read_captured(records.sparkSession, f"{work_dir}/revisions", REVISION)
 
 
 def changelog_batches(records: DataFrame, work_dir: str, time_mode: str = "standard") -> DataFrame:
@@ -144,6 +157,11 @@ def run_app(app: TradeApp) -> None:
     app.run(drain_input=True)
 
 
+def checkpoint_totals(spark: SparkSession, checkpoint_root: str, batch_id: int | None = None) -> DataFrame:
+    """The hourly statistics that a stopped change-log application left in its checkpoints."""
+    return saved_stats(spark, f"{checkpoint_root}/changelog", batch_id)
+
+
 def app_changelog(spark: SparkSession, topic_path: str) -> DataFrame:
     """The last message per key that the application published to a topic folder."""
     return last_message_per_key(spark, topic_path)
@@ -261,6 +279,7 @@ __all__ = [
     "archive_trade_stream",
     "changelog_batches",
     "changelog_trade_stream",
+    "checkpoint_totals",
     "complete_snapshots",
     "incremental_updates",
     "ingest_landed_files",

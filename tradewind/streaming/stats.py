@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +13,7 @@ from tradewind.operators.parse import malformed, parse_records, well_formed
 from tradewind.operators.stats import window_stats
 from tradewind.operators.windows import HOUR
 from tradewind.sources.topic import RECORD_ID
+from tradewind.streaming.checkpoint import saved_stats
 
 
 def dedupe_records(records: DataFrame, within: str | None = None) -> DataFrame:
@@ -132,25 +133,41 @@ def drain(queries: list[StreamingQuery], poll_seconds: int = 1) -> None:
         raise
 
 
-def late_revisions(updates: DataFrame) -> DataFrame:
-    """Rows of update output whose window already had trades from earlier batches.
+def late_revisions(updates: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The windows of one micro-batch that already had trades, with values before and after.
 
-    ``updates`` holds each batch's touched groups with cumulative values and
-    trade count. A group's previous row is the state after the previous
-    batch, so lagging over the group's own emissions gives the prior values;
-    a group has at most one row per batch.
+    ``updates`` holds the groups the batch touched, ``earlier`` every group as it
+    was before the batch, both with their number of trades.
     """
-    w = Window.partitionBy("stock", "window_start").orderBy("batch_id")
-    prev = F.lag(F.struct("min_price", "max_price", "volume", "trades")).over(w)
+    before = earlier.select(*[F.col(c).alias(f"prev_{c}") for c in updates.columns])
+    same = F.col("stock").eqNullSafe(F.col("prev_stock")) & (F.col("window_start") == F.col("prev_window_start"))
+    return updates.join(before, same).select(
+        "stock", "window_start", "prev_min_price", "prev_max_price", "prev_volume", "min_price", "max_price", "volume",
+        (F.col("trades") - F.col("prev_trades")).alias("late_trades"),
+    )
+
+
+def revise_batches(stats: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+    """Start a query that writes, with each micro-batch, the windows that it revised.
+
+    ``stats`` are running statistics with their number of trades. What a window
+    held before the batch comes from the state that the query itself saved
+    after the batch before. A batch's touched groups are written to
+    ``path/updates`` and its revisions to ``path/revisions``, one folder a batch.
+    """
+    def revise(touched: DataFrame, batch_id: int) -> None:
+        spark = touched.sparkSession
+        # Written before it is joined: a join with no earlier groups would skip
+        # the batch, and the query's state with it.
+        _write_batch(f"{path}/updates")(touched, batch_id)
+        updates = spark.read.schema(touched.schema).parquet(f"{path}/updates/batch_id={int(batch_id)}")
+        earlier = saved_stats(spark, checkpoint, batch_id - 1) if batch_id else updates.limit(0)
+        _write_batch(f"{path}/revisions")(late_revisions(updates, earlier), batch_id)
+
     return (
-        updates.select("*", prev.alias("prev"))
-        .where(F.col("prev").isNotNull())
-        .select(
-            "batch_id", "stock", "window_start",
-            F.col("prev.min_price").alias("prev_min_price"),
-            F.col("prev.max_price").alias("prev_max_price"),
-            F.col("prev.volume").alias("prev_volume"),
-            "min_price", "max_price", "volume",
-            (F.col("trades") - F.col("prev.trades")).alias("late_trades"),
-        )
+        stats.writeStream.foreachBatch(revise)
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
     )
