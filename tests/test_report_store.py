@@ -6,6 +6,8 @@ import datetime as dt
 import os
 from decimal import Decimal
 
+import pytest
+
 from tradewind.schemas import REPORT
 from tradewind.sinks.report_store import ParquetReportStore, jdbc_upsert_sql
 
@@ -101,8 +103,6 @@ def test_failed_upsert_keeps_current_version(spark, work_dir):
     bad = spark.createDataFrame([(15, "AAA", 99999.0, 1.0, 1)], "Hour tinyint, Stock string, Min double, Max double, Volume int") \
         .selectExpr("Hour", "Stock", "CAST(raise_error('write failed') AS decimal(10,6)) AS Min",
                     "CAST(Max AS decimal(10,6)) AS Max", "Volume")
-    import pytest
-
     with pytest.raises(Exception, match="write failed"):
         store.upsert(bad)
     assert sorted(os.listdir(store.path)) == ["v00000000"]
@@ -119,3 +119,38 @@ def test_a_reader_outlives_later_upserts(spark, work_dir):
     store.keep_seconds = 0
     store.upsert(rows)
     assert len(store._versions()) == 1 and store.read().count() == 1
+
+
+def test_an_upsert_writes_only_the_hours_it_touches(spark, work_dir):
+    store = _store(spark, work_dir, [(hour, "AAA", Decimal("1.5"), None, hour) for hour in range(24)])
+    files = lambda version: sorted(f for f in os.listdir(os.path.join(store.path, version)) if f.startswith("part="))
+    assert len(files("v00000000")) == 24
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 100))
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 3), 7, stock="NEW", hour=3))
+    assert files("v00000001") == ["part=15"] and files("v00000002") == ["part=3"]
+    assert store.read().count() == 25 and _volume(store) == 100 and _volume(store, "NEW", 3) == 7 and _volume(store, hour=3) == 3
+    again = ParquetReportStore(spark, store.path)  # another process finds the same report
+    assert again.read().exceptAll(store.read()).count() == 0 and again.read().count() == 25
+    store.upsert(_incoming(spark, None, 1).limit(0))
+    assert len(os.listdir(store.path)) == 3
+
+
+def test_replaced_parts_go_and_parts_in_use_stay(spark, work_dir):
+    store = _store(spark, work_dir, [(3, "AAA", Decimal("1.5"), None, 3), (15, "AAA", Decimal("1.5"), None, 15)])
+    store.keep_seconds = 0
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 100))
+    assert [f for f in os.listdir(os.path.join(store.path, "v00000000")) if f.startswith("part=")] == ["part=3"]
+    assert _volume(store, hour=3) == 3
+    other = ParquetReportStore(spark, store.path, keep_seconds=0)
+    other.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 3), 8, hour=3))
+    assert os.path.isdir(os.path.join(store.path, "v00000000", "part=3"))  # not written by this object
+    assert _volume(store, hour=3) == 8
+
+
+def test_a_version_without_its_list_does_not_count(spark, work_dir):
+    store = _store(spark, work_dir, [(15, "AAA", Decimal("1.5"), None, 15)])
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 100))
+    os.remove(os.path.join(store.path, "v00000001", "_parts.json"))  # as after a stop just before the commit
+    assert _volume(store) == 15
+    store.upsert(_incoming(spark, dt.datetime(2017, 8, 16, 15), 101))
+    assert _volume(store) == 101

@@ -15,10 +15,13 @@ Rows stored before the engine (five columns only) read back with a null
 
 from __future__ import annotations
 
+import json
 import re
 import time
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradewind.operators.report import report_only, upsert_rows
 from tradewind.schemas import REPORT_COLUMNS, STORED_REPORT
@@ -27,22 +30,27 @@ from tradewind.schemas import REPORT_COLUMNS, STORED_REPORT
 class ParquetReportStore:
     """A report table kept as numbered versions (``v00000000``, ...) under one folder.
 
-    Each upsert reads the current version and writes the merged table as the
-    next version, so readers always see a complete table, a failed write
-    leaves the current version untouched (a version counts once Spark has
-    committed it), and no file the store did not write is ever removed.
-    A version that this store object wrote is removed once a newer one has
-    replaced it for ``keep_seconds``, so a reader has that long to finish.
+    The report is cut into parts by hour of day, since the windows that a batch
+    of trades touches lie in few hours. An upsert reads and writes only the parts
+    it touches. A version holds those parts and a list of the newest version of
+    every part, so readers see one complete table. The list is written last and
+    under another name first: without it a version doesn't count, so a failed
+    write leaves the current report as it was.
+
+    No file that the store did not write is ever removed. A part that this
+    store object wrote is removed once a newer one has replaced it for
+    ``keep_seconds``, so a reader has that long to finish.
     """
 
     VERSION = re.compile(r"v(\d{8})")
+    PARTS = "_parts.json"
 
     def __init__(self, spark: SparkSession, path: str, keep_seconds: float = 3600):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keep_seconds = keep_seconds
-        self._newest: str | None = None
-        self._replaced: list[tuple[float, str]] = []
+        self._written: dict[int, set[int]] = {}  # version: its parts that are still there
+        self._replaced: list[tuple[float, int, int]] = []
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame, keep_seconds: float = 3600) -> "ParquetReportStore":
@@ -51,8 +59,8 @@ class ParquetReportStore:
         if store._versions():
             raise ValueError(f"a report store already exists at {path}")
         cols = [c for c in STORED_REPORT.fieldNames() if c in rows.columns]
-        rows.select(*cols).write.mode("errorifexists").parquet(store._version_path(0))
-        store._newest = store._version_path(0)
+        hours = [r["Hour"] for r in rows.select("Hour").distinct().collect()]
+        store._write(rows.select(*cols), 0, hours, {})
         return store
 
     def _fs(self):
@@ -69,22 +77,36 @@ class ParquetReportStore:
         for status in fs.listStatus(root):
             m = self.VERSION.fullmatch(status.getPath().getName())
             if m and status.isDirectory():
-                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+                done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.PARTS))
                 found.append((int(m.group(1)), bool(done)))
         return sorted(found)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/v{number:08d}"
 
-    def current_path(self) -> str:
+    def current_parts(self) -> dict[int, int]:
+        """The version that holds each hour's rows now."""
         committed = [n for n, done in self._versions() if done]
         if not committed:
             raise FileNotFoundError(f"no committed report version under {self.path}")
-        return self._version_path(committed[-1])
+        jvm, _, fs = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._version_path(committed[-1]), self.PARTS))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(hour): version for hour, version in json.loads(text).items()}
+
+    def _read_parts(self, parts: dict[int, int]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], STORED_REPORT)
+        return self.spark.read.schema(STORED_REPORT).parquet(
+            *[f"{self._version_path(version)}/part={hour}" for hour, version in sorted(parts.items())]
+        )
 
     def read_stored(self) -> DataFrame:
         """All stored columns, ``WindowStart`` included (null where never written)."""
-        return self.spark.read.schema(STORED_REPORT).parquet(self.current_path())
+        return self._read_parts(self.current_parts())
 
     def read(self) -> DataFrame:
         """The five report columns of the current version."""
@@ -96,26 +118,52 @@ class ParquetReportStore:
         A failed write raises and fails the batch; rerunning the same upsert
         gives a version equal to the current one.
         """
-        merged = upsert_rows(self.read_stored(), incoming, guard=guard)
-        number = max((n for n, _ in self._versions()), default=-1) + 1
-        target = self._version_path(number)
+        incoming = incoming.persist()  # asked for its hours first, then merged
         try:
-            merged.write.mode("errorifexists").parquet(target)
+            hours = [r["Hour"] for r in incoming.select("Hour").distinct().collect()]  # 24 at most
+            if not hours:
+                return
+            parts = self.current_parts()
+            touched = self._read_parts({hour: parts[hour] for hour in hours if hour in parts})
+            number = max((n for n, _ in self._versions()), default=-1) + 1
+            self._write(upsert_rows(touched, incoming, guard=guard), number, hours, parts)
+        finally:
+            incoming.unpersist()
+        self._prune()
+
+    def _write(self, rows: DataFrame, number: int, hours: list[int], parts: dict[int, int]) -> None:
+        """Write the parts of some hours as a version and let it count."""
+        jvm, _, fs = self._fs()
+        folder = self._version_path(number)
+        path = lambda *names: jvm.org.apache.hadoop.fs.Path("/".join([folder, *names]))
+        try:
+            (
+                rows.withColumn("part", F.col("Hour"))
+                .repartition(max(1, len(hours)), "part")
+                .write.mode("errorifexists").partitionBy("part").parquet(folder)
+            )
+            stream = fs.create(path(f"{self.PARTS}.new"))
+            try:
+                stream.write(bytearray(json.dumps(parts | dict.fromkeys(hours, number)).encode()))
+            finally:
+                stream.close()
+            if not fs.rename(path(f"{self.PARTS}.new"), path(self.PARTS)):
+                raise OSError(f"could not commit {folder}")
         except Exception:
-            # The half-written version was made by this call; readers skip it
-            # (no commit marker), and it is removed before the error is raised.
-            jvm, _, fs = self._fs()
-            fs.delete(jvm.org.apache.hadoop.fs.Path(target), True)
+            # This call made the half-written version; readers skip it, and it
+            # is removed before the error is raised.
+            fs.delete(path(), True)
             raise
-        if self._newest:
-            self._replaced.append((time.monotonic(), self._newest))
-        self._newest = target
-        self._prune()
+        self._written[number] = set(hours)
+        self._replaced += [(time.monotonic(), parts[hour], hour) for hour in hours if hour in self._written.get(parts.get(hour), ())]
 
     def _prune(self) -> None:
         jvm, _, fs = self._fs()
         while self._replaced and time.monotonic() - self._replaced[0][0] >= self.keep_seconds:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self._replaced.pop(0)[1]), True)
+            _, version, hour = self._replaced.pop(0)
+            self._written[version].discard(hour)
+            folder = self._version_path(version)
+            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{folder}/part={hour}" if self._written[version] else folder), True)
 
 
 def quoted(name: str, dialect: str = "ansi") -> str:
@@ -168,9 +216,10 @@ def jdbc_upsert(
 
     Executors write the staging table in parallel through Spark's JDBC
     writer; the driver then runs one merge statement and drops nothing
-    silently: a SQL error raises and fails the batch.
+    silently: a SQL error raises and fails the batch. Every upsert stages its rows
+    in a table of its own, which it drops afterwards, so two writers never meet.
     """
-    staging = f"{table}_staging"
+    staging = f"{table}_staging_{uuid4().hex[:12]}"
     cols = REPORT_COLUMNS + (["WindowStart"] if guard else [])
     (
         incoming.select(*cols)
@@ -191,6 +240,7 @@ def jdbc_upsert(
         try:
             stmt.executeUpdate(jdbc_upsert_sql(table, staging, dialect, guard))
         finally:
+            stmt.executeUpdate(f"DROP TABLE {quoted(staging, dialect)}")
             stmt.close()
     finally:
         conn.close()
