@@ -1,6 +1,6 @@
 """Sinks: the Parquet archive, the change-log topic and the SQL report."""
 
-from tradewind.sinks.archive import archive_stream, write_archive
+from tradewind.sinks.archive import archive_stream, hot_stocks, stream_files, write_archive
 from tradewind.sinks.report_store import JdbcReportStore, ParquetReportStore, jdbc_upsert_sql
 from tradewind.sinks.topic import TopicTarget
 
@@ -9,6 +9,8 @@ __all__ = [
     "ParquetReportStore",
     "TopicTarget",
     "archive_stream",
+    "hot_stocks",
     "jdbc_upsert_sql",
+    "stream_files",
     "write_archive",
 ]

@@ -8,7 +8,9 @@ compacts) an archive with few large files per stock.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,46 +19,70 @@ from tradewind.schemas import TRADE_COLUMNS
 # Rows per archive file; seven narrow columns compress to roughly 20-40 bytes
 # a row, so this is of the order of 100 MB files.
 DEFAULT_ROWS_PER_FILE = 4_000_000
-# Stocks above this count are joined to their file counts without a broadcast.
-BROADCAST_STOCK_LIMIT = 1_000_000
+# The most items that a heavy-hitter sketch can track.
+SKETCH_ITEMS = 1_000_000
+
+
+def hot_stocks(trades: DataFrame, rows_per_file: int) -> DataFrame:
+    """(stock, files) of the stocks with more trades than one file takes.
+
+    They are found with a heavy-hitter sketch in one pass, so no table of all
+    stocks is built. No more than ``rows / rows_per_file`` stocks can need a second
+    file, and that many are asked of the sketch, so the result is as small.
+    An empty code and a null share one directory and count as one stock.
+    """
+    most = trades.count() // rows_per_file
+    if not most:
+        return trades.sparkSession.createDataFrame([], "stock string, files int")
+    k = min(most, SKETCH_ITEMS // 4)
+    found = trades.select(F.coalesce("stock", F.lit("")).alias("stock")).select(
+        F.inline(F.expr(f"approx_top_k(stock, {k}, {max(10_000, 4 * k)})"))
+    )
+    files = F.ceil(F.col("count") / rows_per_file).cast("int")
+    return found.select(F.col("item").alias("stock"), files.alias("files")).where("files > 1")
+
+
+def _bucket(files: Column) -> Column:
+    """One of a stock's files, by a hash of the whole row."""
+    return F.pmod(F.xxhash64(*TRADE_COLUMNS), F.coalesce(files, F.lit(1)))
+
+
+def stream_files(past: DataFrame, tasks: int) -> dict[str, int]:
+    """Over how many of a stream's tasks to spread each hot stock, judged by past trades.
+
+    A stock is hot if it has more than its even share of one task. There are no
+    more of those than tasks.
+    """
+    rows_per_task = max(1, -(-past.count() // tasks))
+    return {r["stock"]: r["files"] for r in hot_stocks(past, rows_per_task).collect()}
 
 
 def write_archive(trades: DataFrame, path: str, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Write trades as one directory per stock with as few files as the size allows.
 
-    A stock gets at most ``ceil(rows / rows_per_file)`` files (the size is a
-    target: buckets that share a task share a file). Rows are spread over
-    that many buckets by a hash of the whole row, and the shuffle is keyed by
-    (stock, bucket), so a stock holding a third of all rows is split over
-    many tasks instead of landing in one. The per-stock file counts have one
-    row per stock code; they are broadcast only below a checked row count.
-    Codes that differ in case or trailing spaces stay distinct; null stocks
-    share the default partition and read back null.
+    A stock gets about ``rows / rows_per_file`` files, one at least (the size is a
+    target: buckets that share a task share a file). The rows of a hot stock are
+    dealt into that many buckets, so a stock holding a third of all rows is
+    split over many tasks instead of landing in one. Codes that differ in case
+    or trailing spaces stay distinct; null stocks share the default partition
+    and read back null.
     """
     if rows_per_file < 1:
         raise ValueError("rows_per_file must be at least 1")
     rows = trades.select(*TRADE_COLUMNS)
-    sizes = rows.groupBy(F.col("stock").alias("_stock")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("int").alias("files")
-    )
-    # The per-stock table is used for its totals and in the join, so it is
-    # computed once and kept; it has one row per stock code.
-    cached = sizes = sizes.persist()
-    totals = sizes.agg(F.count(F.lit(1)).alias("stocks"), F.sum("files").alias("files")).first()
-    n_stocks, total_files = int(totals["stocks"]), max(1, int(totals["files"] or 1))
-    if n_stocks <= BROADCAST_STOCK_LIMIT:
-        sizes = F.broadcast(sizes)
-    bucket = F.pmod(F.xxhash64(*TRADE_COLUMNS), F.col("files"))
-    spread = rows.join(sizes, F.col("stock").eqNullSafe(F.col("_stock")), "inner") \
-        .select(*TRADE_COLUMNS, bucket.alias("bucket"))
+    hot = hot_stocks(rows, rows_per_file).persist()  # small by its bound; needed for its total and in the join
+    extra = hot.agg(F.sum("files")).first()[0] or 0
+    stocks = rows.agg(F.approx_count_distinct("stock")).first()[0]
     (
-        spread.repartition(total_files, "stock", "bucket")
+        rows.join(F.broadcast(hot.withColumnRenamed("stock", "_stock")), F.coalesce("stock", F.lit("")) == F.col("_stock"), "left")
+        .select(*TRADE_COLUMNS, _bucket(F.col("files")).alias("bucket"))
+        .repartition(max(1, stocks + extra), "stock", "bucket")
         .drop("bucket")
         .write.mode("errorifexists")
         .partitionBy("stock")
         .parquet(path)
     )
-    cached.unpersist()
+    hot.unpersist()
 
 
 def archive_stream(
@@ -65,22 +91,24 @@ def archive_stream(
     checkpoint: str,
     trigger: dict | None = None,
     query_name: str | None = None,
-    files_per_stock: int = 1,
+    files_per_stock: Mapping[str, int] | None = None,
 ) -> StreamingQuery:
     """Append a trade stream to the archive, partitioned by stock.
 
     Each micro-batch is shuffled by stock before the file sink, so a batch
-    writes ``files_per_stock`` files per stock instead of one per stock and
-    task. A micro-batch is bounded by the source's cap, so even a stock with a
-    third of all trades puts a bounded amount into one task; raise
-    ``files_per_stock`` to spread such a stock over that many tasks.
+    writes one file per stock instead of one per stock and task. The stocks in
+    ``files_per_stock`` are spread over that many tasks and files; get them from
+    past trades with ``stream_files``. The number of tasks is fixed: left to
+    adaptive execution, a small batch would write all its files one after
+    another in a single task.
     """
+    tasks = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = trades.select(*TRADE_COLUMNS)
-    if files_per_stock > 1:
-        salt = F.pmod(F.xxhash64(*TRADE_COLUMNS), F.lit(int(files_per_stock)))
-        rows = rows.repartition("stock", salt)
+    if files_per_stock:
+        files = F.create_map(*[F.lit(x) for item in files_per_stock.items() for x in item])
+        rows = rows.repartition(tasks, "stock", _bucket(F.try_element_at(files, F.coalesce("stock", F.lit("")))))
     else:
-        rows = rows.repartition("stock")
+        rows = rows.repartition(tasks, "stock")
     writer = (
         rows.writeStream.format("parquet")
         .option("path", path)

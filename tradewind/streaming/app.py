@@ -18,6 +18,7 @@ until stopped. If any query fails, all are stopped and the error is raised.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -50,8 +51,8 @@ class TradeApp:
     per query; reuse it to resume after a stop. ``lateness`` bounds how late
     a trade may be and still revise its window (none by default).
     ``quarantine_path`` takes malformed input and is required, so that none is
-    lost unseen. ``files_per_stock`` spreads a hot stock's trades over more
-    archive tasks; ``sink_checkpoint`` puts the change log's or report's
+    lost unseen. ``files_per_stock`` spreads the trades of hot stocks over
+    more archive tasks (``tradewind.sinks.stream_files``); ``sink_checkpoint`` puts the change log's or report's
     checkpoint elsewhere than below the root.
     """
 
@@ -68,7 +69,7 @@ class TradeApp:
     dedupe_within: str | None = None
     processing_time: str | None = None
     lateness: str | None = None
-    files_per_stock: int = 1
+    files_per_stock: Mapping[str, int] | None = None
     sink_checkpoint: str | None = None
     queries: list[StreamingQuery] = field(default_factory=list)
 
