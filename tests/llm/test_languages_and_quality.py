@@ -41,13 +41,13 @@ def test_languages_of_held_out_texts(spark):
     chance = random.Random(5)
     rows = [(i, _sentence(chance, lang), lang, "x") for i, lang in enumerate(list(WORDS) * 40)]
     known = spark.createDataFrame(rows[:60] + [(900, None, "en", "x"), (901, "no label", None, "x")], "doc_id long, text string, lang string, score string")
-    odd = [(500, None, None, None), (501, "", None, None), (502, "12 :-) 7", None, None), (503, "the cat " * 20_000, None, None)]
+    odd = [(500, None, None, None), (501, "", None, None), (502, "12 :-) 7", None, None), (504, "\u2764\ufe0f 12", None, None), (503, "the cat " * 20_000, None, None)]
     asked = spark.createDataFrame(rows[60:] + rows[60:61] + odd, known.schema)
     found = [tuple(r) for r in identify_languages(asked, learn_languages(known)).collect()]
     assert len(found) == 60 + 1 + len(odd)  # a repeated row comes back twice
     assert all(0 <= score <= 1 for _, _, score in found)
     named = {i: lang for i, lang, _ in found}
-    assert [named[i] for i in (500, 501, 502, 503)] == ["und", "und", "und", "en"]
+    assert [named[i] for i in (500, 501, 502, 504, 503)] == ["und", "und", "und", "und", "en"]
     assert sum(named[i] == lang for i, _, lang, _ in rows[60:]) >= 57
 
 

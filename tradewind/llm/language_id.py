@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
+LETTER = regex.compile(r"\p{L}")
 NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 # Texts are parsed in pieces of so many bytes, each beginning a new phrase.
 PIECE_BYTES = 512
@@ -121,8 +122,8 @@ class LanguageModel:
         pieces: list[bytes] = []
         owner: list[int] = []
         for i, text in enumerate(texts):
-            data = plain(text or "")
-            if len(data) > 2:
+            if text and LETTER.search(text):  # a mark alone, as in an emoji, is no letter
+                data = plain(text)
                 cut = [data[at : at + PIECE_BYTES] for at in range(0, len(data), PIECE_BYTES)]
                 pieces += cut
                 owner += [i] * len(cut)
