@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import random
 
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from tradewind.llm.streaming_bpe import coders, coding_digests, encoded_texts
 from tradewind.llm.token_count import token_counts
-from tradewind.llm.vocabulary import read_tokenizer
+from tradewind.llm.vocabulary import byte_letters, read_tokenizer
 
 # Made-up texts with odd characters, special strings and runs of white space.
 TEXTS = [
@@ -57,6 +59,18 @@ def test_windows_of_long_pieces_equal_one_merge(tokenizer_dir, parts):
     assert [i for block in encoder.encode(text) for i in block] == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_tokens_longer_than_the_window(spark):
+    letters = sorted(byte_letters())
+    merges = [("a" * n, "a") for n in range(1, 80)]  # each adds one letter, so little has to be looked ahead
+    ids = {token: i for i, token in enumerate([*letters, *[a + b for a, b in merges]])}
+    data = {"version": "1.0", "added_tokens": [], "model": {"type": "BPE", "vocab": ids, "merges": [f"{a} {b}" for a, b in merges]}}
+    library = Tokenizer(BPE(ids, merges))
+    encoder, _ = coders(json.dumps(data))
+    assert 4 * encoder.lookahead < 80
+    for text in ("a" * 1_000, "a" * 79 + "b" + "a" * 500, "ab" * 400):
+        assert [i for block in encoder.encode(text) for i in block] == library.encode(text).ids
+
+
 def test_no_rows(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     assert encoded_texts(_frame(spark).limit(0), read_tokenizer(path)).count() == 0

@@ -112,8 +112,12 @@ class Encoder:
         return [i for i in ids if i >= 0]
 
     def stable_tokens(self, data: bytes) -> Iterator[int]:
-        """Ids of one long piece, holding a window of a few lookaheads at a time."""
-        start, window = 0, 4 * self.lookahead
+        """Ids of one long piece, holding a window of a few lookaheads at a time.
+
+        A token may be longer than that; the window then grows until it is whole.
+        """
+        start, least = 0, 4 * self.lookahead
+        window = least
         while start < len(data):
             seen = data[start : start + window]
             end = len(seen) - self.lookahead * (start + window < len(data))
@@ -123,7 +127,7 @@ class Encoder:
                     break
                 at += len(self.tokens[i])
                 yield i
-            start += at
+            start, window = start + at, least if at else 2 * window
 
     def piece_ids(self, piece: str) -> Iterable[int]:
         data = piece.encode()
