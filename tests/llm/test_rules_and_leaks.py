@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from tradewind.llm.decontaminate import benchmark_leaks
-from tradewind.llm.url_rules import judge_urls
+from tradewind.llm.url_rules import GlobAutomaton, judge_urls, read_globs
 
 
 def test_longest_rule_wins(spark):
@@ -17,6 +20,22 @@ def test_longest_rule_wins(spark):
     assert got == {i: u[1:] for i, u in enumerate(urls)}
 
 
+def test_globs_equal_regular_expressions(spark):
+    chance = random.Random(7)
+    word = lambda n, letters: "".join(chance.choice(letters) for _ in range(n))
+    globs = [word(chance.randrange(1, 7), ["a", "b", "/", ".", "*", "**"]).replace("***", "**") for _ in range(70)]
+    texts = [word(n % 12, "ab/.") for n in range(600)] + ["a" * 5_000 + "/b"]
+    patterns = [re.compile("".join({"**": ".*", "*": "[^/]*"}.get(part, re.escape(part)) for part in re.findall(r"\*\*|.", glob))) for glob in globs]
+    expected = [[bool(pattern.fullmatch(text)) for pattern in patterns] for text in texts]
+    assert GlobAutomaton(globs).matches(texts).tolist() == expected
+    pages = spark.createDataFrame([(1, "http://a.org/x"), (1, "http://a.org/x")], "page_id long, url string")
+    assert judge_urls(pages).count() == 2 and judge_urls(pages.limit(0)).count() == 0
+
+
+def test_blocked_list():
+    assert read_globs("# a note\n\n **/x** \nads.**") == ["**/x**", "ads.**"]
+
+
 def test_replaced_words_do_not_hide_a_leak(spark):
     item = [f"word{i}" for i in range(30)]
     edited = [("other" if i % 10 == 4 else w) for i, w in enumerate(item)]

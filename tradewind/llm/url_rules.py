@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
@@ -45,8 +46,16 @@ PATH_RULES = (
     PathRule("block", "net", "/es/"),
     PathRule("block", "net", "/fr/"),
 )
-# Where no rule fits, URLs that speak of these are blocked.
-BLOCKED_GLOBS = ("**casino**", "**free-bets**", "**cheap-pills**")
+
+
+def read_globs(text: str) -> list[str]:
+    """Globs from a list with one on each line; empty lines and those that begin with # are left out."""
+    lines = (line.strip() for line in text.splitlines())
+    return [line for line in lines if line and not line.startswith("#")]
+
+
+# Where no rule fits, URLs that fit one of these are blocked.
+BLOCKED_GLOBS = tuple(read_globs(files("tradewind.llm").joinpath("blocked_urls.txt").read_text("utf-8")))
 
 
 class GlobAutomaton:
@@ -129,6 +138,7 @@ def judge_urls(
     ``rule`` is the longest fitting rule (of equal ones the first), null if none
     fits; then any fitting glob of ``blocked`` blocks the page. Null URLs and
     URLs without a scheme have an empty host and path, which no rule fits.
+    Repeated rows each get their verdict.
     """
     rules = sorted(rules, key=lambda rule: -len(rule.name))
     automaton = GlobAutomaton([glob for rule in rules for glob in rule.globs()] + list(blocked))
