@@ -34,3 +34,18 @@ def test_each_stage_takes_effect(spark, tmp_path, tokenizer_dir):
     for i in kept:
         assert found[i]["text"] == (texts[i] if i == 1 else texts[i].removesuffix("\nAccept all cookies"))  # the first one keeps it
         assert found[i]["n_tokens"] == len(found[i]["token_ids"]) > 0
+
+
+def test_stages_leave_other_columns_alone(spark, tmp_path, tokenizer_dir):
+    names = ["score", "predicted", "a.b", "lines_removed", "component_id", "item", "id", "line"]
+    rows = [(i, f"Some words of text {i}.", "en", "site", 21, *[f"{i} {name}" for name in names]) for i in range(6)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{name}` string" for name in names)
+    docs = spark.createDataFrame(rows, columns)
+    spark.createDataFrame([(i, 1, 0) for i in range(6)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "nothing of it is in any of these")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        kept = spark.read.parquet(f"{tmp_path}/{name}")
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == rows, name
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == 6

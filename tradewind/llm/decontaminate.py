@@ -146,7 +146,7 @@ def benchmark_leaks(
 def without_leaks(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The documents that overlap with no benchmark item; rows with a null id stay."""
     leaking = benchmark_leaks(documents, benchmark, id_column).select(id_column).distinct()
-    return documents.join(leaking, id_column, "left_anti").select(*documents.columns)
+    return documents.join(leaking, id_column, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ MIN_SITES = 10
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold are checked, five standard errors.
 DOUBT = 0.17
+#: Tasks over which the texts with one line are spread.
+SHARES = 32
 
 
 def line_hashes(text: Column) -> Column:
@@ -46,13 +48,13 @@ def widespread_lines(
     frequent = (
         lines.groupBy("line").agg(F.count("site").alias("texts"), F.min("id").alias("first")).where(F.col("texts") >= min_sites)
     )
-    candidates = lines.where("site IS NOT NULL").select("site", "line").join(frequent.select("line", "first"), "line")
+    # A line that a third of all texts have comes down to a row for each site before it is in one task.
+    candidates = lines.where("site IS NOT NULL").select("site", "line").distinct().join(frequent.select("line", "first"), "line")
     spread = candidates.groupBy("line", "first").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
     clear = spread.where(F.col("sites") > min_sites * (1 + DOUBT) + 1).select("line", "first")
     doubtful = spread.where(F.col("sites").between(min_sites * (1 - DOUBT) - 1, min_sites * (1 + DOUBT) + 1)).select("line")
     exact = (
         candidates.join(doubtful, "line", "left_semi")
-        .distinct()
         .groupBy("line", "first")
         .count()
         .where(F.col("count") >= min_sites)
@@ -62,9 +64,17 @@ def widespread_lines(
 
 
 def without_widespread_lines(
-    documents: DataFrame, site_column: str = "source", text_column: str = "text", min_sites: int = MIN_SITES, id_column: str = "doc_id"
+    documents: DataFrame,
+    site_column: str = "source",
+    text_column: str = "text",
+    min_sites: int = MIN_SITES,
+    id_column: str = "doc_id",
+    count_column: str | None = "lines_removed",
 ) -> DataFrame:
-    """The documents without their widespread lines, and ``lines_removed`` as a last column.
+    """The documents without their widespread lines, and the number of lines removed as a last column.
+
+    An input column with the name of ``count_column`` is replaced; without a name
+    the columns are those of the input.
 
     Every input row comes back once. The document with the smallest id keeps a
     widespread line, so an article that many sites have is not lost; all others
@@ -77,11 +87,14 @@ def without_widespread_lines(
     other: only lines that are widespread anywhere are ever removed.
     """
     widespread = widespread_lines(documents, site_column, text_column, min_sites, id_column)
+    # Each line meets its texts in several tasks, since one may be in a third of them.
+    widespread = widespread.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     key = F.xxhash64(F.col(text_column))
     in_text = (
         documents.where(F.col(text_column).isNotNull())
         .select(key.alias("_text_key"), F.explode(F.array_distinct(line_hashes(F.col(text_column)))).alias("line"))
-        .join(widespread, "line")
+        .withColumn("_share", F.pmod("_text_key", F.lit(SHARES)).cast("int"))
+        .join(widespread, ["line", "_share"])
         .distinct()
         .groupBy("_text_key")
         .agg(F.collect_list(F.struct("line", "first")).alias("_widespread"))  # never longer than one text's lines
@@ -100,9 +113,10 @@ def without_widespread_lines(
     columns = [
         F.when(cut, F.array_join("_kept", "\n")).otherwise(F.col(name)).alias(name) if name == text_column else F.col(f"`{name}`")
         for name in documents.columns
-        if name != "lines_removed"
+        if name != count_column
     ]
-    return marked.select(*columns, F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0).alias("lines_removed"))
+    counts = [F.when(cut, F.size(lines) - F.size("_kept")).otherwise(0).alias(count_column)] if count_column else []
+    return marked.select(*columns, *counts)
 
 
 def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:

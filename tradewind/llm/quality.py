@@ -169,6 +169,11 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
+def good_documents(documents: DataFrame, ensemble: RuleEnsemble, text_column: str = "text") -> DataFrame:
+    """The documents that score THRESHOLD or more, with their own columns only."""
+    return with_statistics(documents, text_column).where(ensemble.score() >= THRESHOLD).select("document.*")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality score of every document, with a fifth of them held out of learning."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
