@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tradewind.llm.decontaminate import without_leaks
 from tradewind.llm.lineage import shared_folder
 from tradewind.llm.line_dedup import half_of_sites, without_widespread_lines
-from tradewind.llm.quality import learn_rules, learned_labels, score_quality
+from tradewind.llm.quality import good_documents, learn_rules, learned_labels
 from tradewind.llm.shingle_join import similar_documents
 from tradewind.llm.streaming_bpe import encoded_texts
 from tradewind.llm.vocabulary import read_tokenizer, tokenizer_path
@@ -24,20 +24,19 @@ from tradewind.llm.vocabulary import read_tokenizer, tokenizer_path
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    ensemble = learn_rules(docs, learned_labels(labels))
-    return score_quality(docs, ensemble).where("predicted = 1").select(*docs.columns)
+    return good_documents(docs, learn_rules(docs, learned_labels(labels)))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take the lines that half of all sites share out of all texts but the first with each."""
-    cleaned = without_widespread_lines(docs, min_sites=half_of_sites(docs)).select(*docs.columns)
+    cleaned = without_widespread_lines(docs, min_sites=half_of_sites(docs), count_column=None)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    others = similar_documents(docs).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
