@@ -4,7 +4,6 @@ Each operator works the same on a batch table and on a stream where Spark
 allows it, and uses only built-in expressions.
 """
 
-from tradewind.operators.batches import plan_capped_batches
 from tradewind.operators.changelog import (
     changelog_messages,
     decoded_changelog,
@@ -39,7 +38,6 @@ __all__ = [
     "parse_lines",
     "parse_records",
     "parse_trades",
-    "plan_capped_batches",
     "report_only",
     "report_rows",
     "report_vs_expected",

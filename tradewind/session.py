@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# State store for long-running stateful streams: RocksDB keeps state off the
+# JVM heap. It is fixed by a query's checkpoint at its first run.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # Settings a session for this engine should have. UTC keeps displayed times
 # equal to the UTC times the engine computes; AQE coalesces small shuffles and
 # splits skewed ones at run time.
@@ -16,12 +20,9 @@ RECOMMENDED_CONF = {
     # Reliable checkpoints cut the lineage of report upserts; let Spark delete
     # them once their DataFrames are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
 }
 
-# State store for long-running stateful streams: RocksDB keeps state off the
-# JVM heap. It is fixed by a query's checkpoint at its first run.
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The session's reliable checkpoint directory, if any."""
