@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 TREES, BITS = 32, 24
 BLOCK_ROWS = 25_000
-QUERY_ROWS = 5_000
+QUERY_ROWS = 50_000
 
 
 class HashForest:
@@ -56,24 +56,33 @@ class HashForest:
         low = np.stack([np.searchsorted(s, p) for s, p in zip(self.sorted, prefixes)])
         high = np.stack([np.searchsorted(s, p) for s, p in zip(self.sorted, prefixes + (1 << shift))])
         wanted = min(k, len(self.vectors))
+        order = list(self.order)
         for q, query in enumerate(even):
             near = np.full(len(self.vectors), -np.inf, np.float32)
-            found = 0
-            # The longest prefix that any tree has, then shorter ones in step.
-            for depth in range(int(depths[(high[:, q] > low[:, q]).any(axis=0)].max()), -1, -1):
-                seen = np.concatenate([o[a:b] for o, a, b in zip(self.order, low[:, q, depth], high[:, q, depth])])
+            best = np.empty(0, np.float32)
+            # The longest prefix that enough vectors have, then shorter ones in step.
+            # Each takes in what stands to the left and right of the longer one.
+            enough = (high[:, q] - low[:, q]).sum(axis=0) >= wanted
+            left = right = None
+            for depth in range(int(depths[enough].max()), -1, -1):
+                first, last = low[:, q, depth].tolist(), high[:, q, depth].tolist()
+                if left is None:
+                    stretches = [o[a:b] for o, a, b in zip(order, first, last)]
+                else:
+                    stretches = [o[a:b] for o, a, b in zip(order, first, left)] + [o[a:b] for o, a, b in zip(order, right, last)]
+                left, right = first, last
                 new = np.zeros(len(near), bool)
-                new[seen] = True
-                new &= near == -np.inf
+                new[np.concatenate(stretches)] = True
                 new = np.flatnonzero(new)
-                near[new] = self.even[new] @ query
-                found += len(new)
-                if found >= wanted:
-                    worst = np.partition(near, len(near) - wanted)[len(near) - wanted]
-                    same_side = 1 - np.arccos(np.clip(worst, -1, 1)) / np.pi
+                new = new[near[new] == -np.inf]
+                near[new] = found = self.even.take(new, axis=0) @ query
+                best = np.concatenate([best, found])
+                if len(best) >= wanted:
+                    best = np.partition(best, len(best) - wanted)[len(best) - wanted :]
+                    same_side = 1 - np.arccos(np.clip(best[0], -1, 1)) / np.pi
                     if depth == 0 or (1 - same_side**depth) ** len(self.order) <= miss:
                         break
-            yield np.flatnonzero(near >= worst - 1e-5)  # all that single precision can't tell apart
+            yield np.flatnonzero(near >= best[0] - 1e-5)  # all that single precision can't tell apart
 
 
 def nearest_neighbors(
