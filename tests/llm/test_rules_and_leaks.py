@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
+from tradewind.llm import decontaminate
 from tradewind.llm.decontaminate import benchmark_leaks
 from tradewind.llm.url_rules import GlobAutomaton, judge_urls, read_globs
 
@@ -46,6 +49,35 @@ def test_replaced_words_do_not_hide_a_leak(spark):
     assert found == {(0, 7), (1, 7)}
 
 
+@pytest.mark.parametrize("pass_chars", [20_000_000, 900])
+def test_leaks_equal_brute_force(spark, monkeypatch, pass_chars):
+    monkeypatch.setattr(decontaminate, "PASS_CHARS", pass_chars)
+    chance = random.Random(19)
+    some = lambda n: [f"w{chance.randrange(300)}" for _ in range(n)]
+    items = {i: some(chance.randrange(13, 40)) for i in range(20)}
+    texts = {}
+    for d in range(150):  # part of an item, with words replaced at random, between other words
+        item = items[chance.randrange(20)]
+        start = chance.randrange(len(item) - 10)
+        part = [word if chance.random() > 0.15 else "other" for word in item[start : start + chance.randrange(9, 40)]]
+        texts[d] = some(chance.randrange(6)) + part + some(chance.randrange(6))
+    texts[150] = some(50_000) + items[3]
+
+    expected = set()
+    for d, text in texts.items():
+        for i, item in items.items():
+            for shift in range(-len(item), len(text)) if len(text) < 999 else [50_000]:
+                same = [0 <= at + shift < len(text) and text[at + shift] == word for at, word in enumerate(item)]
+                inside = range(max(0, -shift), min(len(item), len(text) - shift) - 12)
+                if any(sum(same[at : at + 13]) >= 0.8 * 13 for at in inside):
+                    expected.add((d, i))
+    documents = spark.createDataFrame([(d, " ".join(text)) for d, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks(documents, benchmark).collect()}
+    assert found == expected and 30 < len(expected) < 150
+    assert benchmark_leaks(documents.limit(0), benchmark).count() == benchmark_leaks(documents, benchmark.limit(0)).count() == 0
+
+
 def test_one_replaced_word_does_not_hide_a_short_item(spark):
     items = {n: [f"word{n}x{i}" for i in range(n)] for n in (5, 6, 7, 8)}
     texts = {(n, at): ["before", *item[:at], "other", *item[at + 1 :], "after"] for n, item in items.items() for at in range(n)}

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.lineage import settled
+
 WORD = re.compile(r"\w+")
 #: Places that count in a window; each mask misses other replaced words.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 5, 6), (0, 2, 3, 6, 7))
@@ -117,8 +119,10 @@ def benchmark_leaks(
     WINDOW_WORDS words (all of a shorter item) of which EQUAL_SHARE are equal
     in place. Null texts and items of fewer than five words never overlap.
 
-    The benchmark goes to the executors PASS_CHARS at a time; a larger one
-    takes more passes over the documents.
+    The benchmark goes through the driver to the executors PASS_CHARS at a time; a
+    larger one takes more passes over the documents. Repeated documents each
+    get their rows; items that share an id count as one, with its largest overlap
+    in each pass.
     """
     spark = documents.sparkSession
     size = benchmark.agg(F.sum(F.length(text_column))).first()[0] or 0
@@ -139,6 +143,9 @@ def benchmark_leaks(
                 )
 
         leaks = rows.mapInPandas(search, f"id {kinds[0]}, item {kinds[1]}, first_word int, n_words int, n_equal int")
+        if passes > 1:  # done before the next one begins, so that the driver holds one index at a time
+            leaks = settled(leaks)
+            index.destroy()
         found = leaks if found is None else found.unionByName(leaks)
     return found.withColumnsRenamed({"id": id_column, "item": item_column})
 
