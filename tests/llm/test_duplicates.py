@@ -57,8 +57,7 @@ def _without_repeats(texts):
 @pytest.mark.parametrize("crowd", [20_000, 3])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeats_equal_brute_force(spark, monkeypatch, seed, crowd):
-    monkeypatch.setattr(repeats, "CROWD", crowd)  # small ones deal most strings out by their own hashes
-    monkeypatch.setattr(repeats, "SAMPLE", 1)
+    monkeypatch.setattr(repeats, "CROWD", crowd)  # small ones scan most strings twice
     texts = _texts(seed)
     rows = remove_repeats(_frame(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in rows} == _without_repeats(texts)
@@ -66,15 +65,15 @@ def test_repeats_equal_brute_force(spark, monkeypatch, seed, crowd):
 
 
 def test_strings_around_a_common_line_do_not_meet_in_one_task(spark, monkeypatch):
-    monkeypatch.setattr(repeats, "CROWD", 50, raising=False)
-    monkeypatch.setattr(repeats, "SAMPLE", 1, raising=False)
-    scan = repeats.maximal_repeats
+    monkeypatch.setattr(repeats, "CROWD", 50)
+    monkeypatch.setattr(repeats, "BUCKET", 200)
+    scan = repeats.later_repeats
 
-    def scan_few(texts, owners):
+    def scan_few(ids, texts):
         assert len(texts) < 200
-        return scan(texts, owners)
+        return scan(ids, texts)
 
-    monkeypatch.setattr(repeats, "maximal_repeats", scan_few)
+    monkeypatch.setattr(repeats, "later_repeats", scan_few)
     chance = random.Random(5)
     own = lambda: " ".join(str(chance.randrange(10**9)) for _ in range(8))
     texts = [f"{own()}\nLicensed to everyone under the terms of the licence that is named below.\n{own()}" for _ in range(400)]

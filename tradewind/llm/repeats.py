@@ -18,9 +18,9 @@ stack visits. An interval whose suffixes follow different bytes is a maximal
 repeat: it comes out with all its occurrences.
 
 Where very many strings have one anchor, as around a license line, they would
-not fit into one task. They are dealt out by their own hashes instead, and each
-task first settles what repeats among its own texts, so that it passes a string
-on for its smallest id only.
+not fit into one task. They are scanned twice: first where their texts are, which
+leaves each string with its smallest id only, and then spread over all tasks by
+the hash of the whole string.
 """
 
 from __future__ import annotations
@@ -44,10 +44,12 @@ PLACES = LENGTH - ANCHOR + 1
 CHUNK = 512
 #: Texts are hashed together until they have about so many bytes.
 BLOCK = 1 << 19
-#: Strings around one anchor that a task compares at most, give or take what a sample can tell.
+#: An anchor is crowded if more runs of strings than this have it.
 CROWD = 20_000
-#: One text in so many is searched for crowded anchors.
-SAMPLE = 32
+#: Runs of strings that a task looks at together: by anchor alone, and with their text.
+RUNS, TEXT_RUNS = 2_000_000, 100_000
+#: Bytes of all texts for each bucket that strings are dealt into.
+BUCKET = 8 << 20
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
@@ -67,6 +69,11 @@ def mix(*words: np.ndarray) -> np.ndarray:
     return total
 
 
+def string_hashes(words: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A hash of the LENGTH bytes from each place on, by the result of ``eight_bytes``."""
+    return mix(*(words[at + i] for i in (*range(0, LENGTH - 8, 8), LENGTH - 8)))
+
+
 def chunk_starts(text: bytes) -> np.ndarray:
     """Where chunks begin: after certain contents, but never twice within one run of them."""
     if len(text) < LENGTH:
@@ -134,14 +141,43 @@ def pairs(flat: Iterable[int] | None) -> np.ndarray:
     return np.zeros((0, 2), np.int64) if flat is None else np.asarray(flat, np.int64).reshape(-1, 2)
 
 
-def dealt(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
-    """One row for each bucket of hashes, with its ids, starts and short hashes packed.
+def dealt(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, buckets: int, crowd: int) -> pd.DataFrame:
+    """One row for each bucket of anchors, with its ids, starts and short hashes packed.
 
     Inside a bucket 32 more bits tell hashes apart; where they don't, two
     different anchors pass for one and are told apart by their text later.
+    An anchor of more than ``crowd`` runs is crowded. Its runs are dealt by id,
+    with -2 - start for the start, and its own bucket only gets one row of start -1.
     """
-    columns = {"ids": ids, "starts": starts.astype(np.int32), "hashes": (hashes >> np.uint64(32)).astype(np.uint32)}
-    return packed((hashes % np.uint64(buckets)).astype(np.int64), columns)
+    order = np.argsort(hashes, kind="stable")
+    groups = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)])
+    sizes = np.diff(np.append(groups, len(order)))
+    crowded = np.zeros(len(order), bool)
+    crowded[order] = np.repeat(sizes > crowd, sizes)
+    marks = order[groups[sizes > crowd]]
+    bucket = np.where(crowded, ids % buckets, (hashes % np.uint64(buckets)).astype(np.int64))
+    bucket = np.append(bucket, (hashes[marks] % np.uint64(buckets)).astype(np.int64))
+    starts = np.append(np.where(crowded, -2 - starts, starts), np.full(len(marks), -1))
+    short = (np.append(hashes, hashes[marks]) >> np.uint64(32)).astype(np.uint32)
+    return packed(bucket, {"ids": np.append(ids, ids[marks]), "starts": starts.astype(np.int32), "hashes": short})
+
+
+def shared_runs(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and starts of the runs in a bucket whose anchor several ids have; -2 - start where it is crowded."""
+    passed = starts < -1
+    known_ids, known_starts = ids[passed], starts[passed]
+    ids, starts, hashes = ids[~passed], starts[~passed], hashes[~passed]
+    order = np.argsort(hashes, kind="stable")
+    ids, starts, hashes = ids[order], starts[order], hashes[order]
+    if not len(ids):
+        return known_ids, known_starts
+    groups = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+    sizes = np.diff(np.append(groups, len(ids)))
+    crowded = (np.minimum.reduceat(starts, groups) == -1) | (sizes > crowd)
+    several = np.minimum.reduceat(ids, groups) != np.maximum.reduceat(ids, groups)
+    starts = np.where(np.repeat(crowded, sizes) & (starts >= 0), -2 - starts, starts)
+    found = np.repeat(crowded | several, sizes) & (starts != -1)
+    return np.append(known_ids, ids[found]), np.append(known_starts, starts[found])
 
 
 def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
@@ -152,31 +188,6 @@ def packed(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"bucket": numbers} | parts)
 
 
-def crowded_strings(texts: list[bytes], known: list[np.ndarray], crowded: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text number, start and two hashes of each string whose anchor is crowded."""
-    owner, first, last, hashes = anchored(texts, known)
-    chosen = np.isin(hashes, crowded)
-    owner, first, counts = owner[chosen], first[chosen], (last - first + 1)[chosen]
-    start = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    owner = np.repeat(owner, counts)
-    lengths = np.array([len(text) for text in texts], np.int64)
-    at = (np.cumsum(lengths) - lengths)[owner] + start
-    words = eight_bytes(np.frombuffer(b"".join(texts) + bytes(8), np.uint8))
-    parts = [words[at + i] for i in (0, 8, 16, 24, 32, 40, LENGTH - 8)]
-    return owner, start, mix(*parts), mix(*reversed(parts))
-
-
-def later_copies(ids: np.ndarray, hashes: np.ndarray, hashes2: np.ndarray) -> np.ndarray:
-    """Whether a smaller id has the same two hashes."""
-    order = np.lexsort((ids, hashes2, hashes))
-    first = np.ones(len(order), bool)
-    first[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (hashes2[order[1:]] != hashes2[order[:-1]])
-    smallest = ids[order[first]][np.cumsum(first) - 1]
-    later = np.zeros(len(order), bool)
-    later[order] = ids[order] > smallest
-    return later
-
-
 def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Strings of LENGTH bytes or more that texts of several owners share.
 
@@ -193,7 +204,7 @@ def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[in
     within = np.arange(len(number)) - np.searchsorted(number, number)
     at = begins[number] + within
     words = eight_bytes(data)
-    classes = mix(*(words[at + i] for i in (0, 8, 16, 24, 32, 40, LENGTH - 8)))
+    classes = string_hashes(words, at)
     left = np.where(within > 0, data[at - 1], -1 - number)  # a text's first suffix follows nothing else's byte
 
     def keep(values: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -236,58 +247,55 @@ def maximal_repeats(texts: list[bytes], owners: np.ndarray) -> Iterator[tuple[in
             stack.append((shared, start))
 
 
-def crowded_anchors(texts: DataFrame) -> np.ndarray:
-    """Hashes of the anchors of about CROWD strings or more, by a sample of the rows (id, text, known)."""
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in blocks(batch):
-                yield pd.DataFrame({"anchor": anchored(block["text"].tolist(), [pairs(k) for k in block["known"]])[3].view(np.int64)})
-
-    counts = texts.mapInPandas(find, "anchor long").groupBy("anchor").count()
-    found = counts.where(F.col("count") >= max(2, CROWD // SAMPLE)).select("anchor").collect()
-    return np.array([row["anchor"] for row in found], np.int64).view(np.uint64)
-
-
-def crowded_spans(texts: DataFrame, crowded: np.ndarray, buckets: int) -> DataFrame:
-    """Spans (id, start, end) of repeats among the strings with crowded anchors, for rows (id, text, known)."""
-    def combined(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-        ids, starts, hashes, hashes2 = map(np.concatenate, zip(*parts))
-        later = later_copies(ids, hashes, hashes2)
-        # Repeats found here need no further comparison: buckets below 0 only gather them by id.
-        bucket = np.where(later, -1 - ids % buckets, (hashes % np.uint64(buckets)).astype(np.int64))
-        hashes[later] = hashes2[later] = 0
-        return packed(bucket, {"ids": ids, "starts": starts.astype(np.int32), "hashes": hashes, "hashes2": hashes2})
+def later_repeats(ids: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, place and length of every maximal repeat that a text of a smaller id has too."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    for length, number, place in maximal_repeats(texts, ids):
+        later = ids[number] > ids[number].min()
+        found.append((number[later], place[later], np.full(later.sum(), length)))
+    return tuple(map(np.concatenate, zip(*found)))
 
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, size = [], 0
-        for batch in batches:
-            for block in blocks(batch):
-                owner, *strings = crowded_strings(block["text"].tolist(), [pairs(k) for k in block["known"]], crowded)
-                parts.append((block["id"].to_numpy()[owner], *strings))
-                size += len(owner)
-                if size > 1_000_000:
-                    yield combined(parts)
-                    parts, size = [], 0
-        if size:
-            yield combined(parts)
 
-    def spans(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, starts = unpacked(rows["ids"], np.int64), unpacked(rows["starts"], np.int32).astype(np.int64)
-        if rows["bucket"].iloc[0] >= 0:
-            later = later_copies(ids, unpacked(rows["hashes"], np.uint64), unpacked(rows["hashes2"], np.uint64))
-            ids, starts = ids[later], starts[later]
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
-        apart = (ids[1:] != ids[:-1]) | (starts[1:] > starts[:-1] + LENGTH)
-        first, last = np.append(True, apart)[: len(ids)], np.append(apart, True)[: len(ids)]
-        return pd.DataFrame({"id": ids[first], "start": starts[first], "end": starts[last] + LENGTH})
+def packed_texts(bucket: np.ndarray, ids: np.ndarray, starts: np.ndarray, texts: list[bytes], found: np.ndarray) -> pd.DataFrame:
+    """One row for each bucket with its texts; ``found`` has the length of repeats that need no text any more, else 0."""
+    order = np.argsort(bucket, kind="stable")
+    sizes = np.array([len(text) for text in texts], np.int32)
+    columns = {"ids": ids, "starts": starts.astype(np.int32), "sizes": sizes, "found": found.astype(np.int32)}
+    firsts = np.flatnonzero(np.append(True, np.diff(bucket[order]) != 0)[: len(order)]).tolist()
+    order = order.tolist()
+    joined = [b"".join([texts[i] for i in order[a:b]]) for a, b in zip(firsts, [*firsts[1:], len(order)])]
+    return packed(bucket, columns).assign(texts=joined)
+
+
+def scanned_crowd(ids: np.ndarray, starts: np.ndarray, texts: list[bytes], buckets: int) -> pd.DataFrame:
+    """Repeats among runs with crowded anchors, and every other string in them by itself, dealt by its hash."""
+    counts = np.array([len(text) - LENGTH + 1 for text in texts], np.int64)
+    offsets = np.cumsum(counts) - counts
+    number, place, length = later_repeats(ids, texts)
+    change = np.zeros(counts.sum() + 1, np.int64)
+    np.add.at(change, offsets[number] + place, 1)
+    np.add.at(change, offsets[number] + place + length - LENGTH + 1, -1)
+    left = np.flatnonzero(np.cumsum(change[:-1]) == 0)
+    owner = np.searchsorted(offsets, left, "right") - 1
+    within = left - offsets[owner]
+    strings = [texts[o][w : w + LENGTH] for o, w in zip(owner.tolist(), within.tolist())]
+    words = eight_bytes(np.frombuffer(b"".join(strings) + bytes(8), np.uint8))
+    hashes = string_hashes(words, np.arange(len(strings)) * LENGTH)
+    return packed_texts(
+        np.append((hashes % np.uint64(buckets)).astype(np.int64), ids[number] % buckets),
+        np.append(ids[owner], ids[number]),
+        np.append(starts[owner] + within, starts[number] + place),
+        strings + [b""] * len(number),
+        np.append(np.zeros(len(strings), np.int64), length),
+    )
 
-    kind = "bucket long, ids binary, starts binary, hashes binary, hashes2 binary"
-    return texts.mapInPandas(find, kind).groupBy("bucket").applyInPandas(spans, "id long, start int, end int")
 
+def repeated_spans(texts: DataFrame, buckets: int, crowd: int) -> DataFrame:
+    """Spans (id, start, end) of repeats of earlier documents, for rows (id, text binary).
 
-def repeated_spans(texts: DataFrame, buckets: int, sample: DataFrame) -> DataFrame:
-    """Spans (id, start, end) of repeats of earlier documents, for rows (id, text binary) and a sample of them."""
+    An anchor is crowded if one task has more than ``crowd`` runs of strings with
+    it among RUNS runs, or all tasks together have more than CROWD.
+    """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(i, *chunk) for i, text in zip(batch["id"], batch["text"]) for chunk in chunks(text)]
@@ -299,64 +307,76 @@ def repeated_spans(texts: DataFrame, buckets: int, sample: DataFrame) -> DataFra
 
     known = copied.groupBy("id").agg(flat_spans().alias("known"))
     rest = texts.join(known, "id", "left")
-    crowded = crowded_anchors(sample.join(known, "id", "left"))
+    most = CROWD
 
     def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
         for batch in batches:
             for block in blocks(batch):
                 owner, start, _, hashes = anchored(block["text"].tolist(), [pairs(k) for k in block["known"]])
-                others = ~np.isin(hashes, crowded)
-                parts.append((block["id"].to_numpy()[owner[others]], start[others], hashes[others]))
-                size += len(parts[-1][0])
-                if size > 2_000_000:
-                    yield dealt(*map(np.concatenate, zip(*parts)), buckets)
+                parts.append((block["id"].to_numpy()[owner], start, hashes))
+                size += len(owner)
+                if size > RUNS:
+                    yield dealt(*map(np.concatenate, zip(*parts)), buckets, crowd)
                     parts, size = [], 0
         if size:
-            yield dealt(*map(np.concatenate, zip(*parts)), buckets)
+            yield dealt(*map(np.concatenate, zip(*parts)), buckets, crowd)
 
     def shared_anchors(rows: pd.DataFrame) -> pd.DataFrame:
         ids, starts, hashes = unpacked(rows["ids"], np.int64), unpacked(rows["starts"], np.int32), unpacked(rows["hashes"], np.uint32)
-        order = np.argsort(hashes, kind="stable")
-        groups = np.flatnonzero(np.append(True, hashes[order[1:]] != hashes[order[:-1]]))
-        several = np.minimum.reduceat(ids[order], groups) != np.maximum.reduceat(ids[order], groups)
-        found = order[np.repeat(several, np.diff(np.append(groups, len(order))))]
-        return pd.DataFrame({"id": ids[found], "start": starts[found]})
+        return pd.DataFrame(dict(zip(["id", "start"], shared_runs(ids, starts, hashes, most))))
 
     packed_kind = "bucket int, ids binary, starts binary, hashes binary"
     shared = rest.mapInPandas(find_anchors, packed_kind).groupBy("bucket").applyInPandas(shared_anchors, "id long, start int")
     wanted = shared.groupBy("id").agg(F.collect_list("start").alias("wanted"))  # at most the strings of one text
 
+    def runs(block: pd.DataFrame) -> tuple[np.ndarray, ...]:
+        """Bucket, id, start, text and whether the anchor is crowded, for each wanted run of strings."""
+        texts = block["text"].tolist()
+        owner, start, end, hashes = anchored(texts, [pairs(k) for k in block["known"]])
+        places = [set(w.tolist()) for w in block["wanted"]]
+        crowded = np.array([-2 - s in places[o] for o, s in zip(owner.tolist(), start.tolist())], bool)
+        rows = [i for i, (o, s) in enumerate(zip(owner.tolist(), start.tolist())) if crowded[i] or s in places[o]]
+        cut = np.empty(len(rows), object)
+        cut[:] = [texts[owner[i]][start[i] : end[i] + LENGTH] for i in rows]
+        return (hashes[rows] % np.uint64(buckets)).astype(np.int64), block["id"].to_numpy()[owner[rows]], start[rows], cut, crowded[rows]
+
+    def deal_runs(parts: list[tuple[np.ndarray, ...]]) -> Iterator[pd.DataFrame]:
+        bucket, ids, starts, texts, crowded = map(np.concatenate, zip(*parts))
+        if crowded.any():
+            yield scanned_crowd(ids[crowded], starts[crowded], texts[crowded].tolist(), buckets)
+        alone = ~crowded
+        if alone.any():
+            yield packed_texts(bucket[alone], ids[alone], starts[alone], texts[alone].tolist(), np.zeros(alone.sum()))
+
     def cut_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts, size = [], 0
         for batch in batches:
             for block in blocks(batch):
-                texts = block["text"].tolist()
-                owner, start, end, hashes = anchored(texts, [pairs(k) for k in block["known"]])
-                places = [set(w.tolist()) for w in block["wanted"]]
-                rows = [i for i, (o, s) in enumerate(zip(owner.tolist(), start.tolist())) if s in places[o]]
-                ids = block["id"].to_numpy()
-                yield pd.DataFrame({
-                    "bucket": (hashes[rows] % np.uint64(buckets)).astype(np.int64),
-                    "id": ids[owner[rows]],
-                    "start": start[rows],
-                    "text": [texts[owner[i]][start[i] : end[i] + LENGTH] for i in rows],
-                })
+                parts.append(runs(block))
+                size += len(parts[-1][0])
+                if size > TEXT_RUNS:
+                    yield from deal_runs(parts)
+                    parts, size = [], 0
+        if size:
+            yield from deal_runs(parts)
 
     def repeats(rows: pd.DataFrame) -> pd.DataFrame:
-        ids, starts = rows["id"].to_numpy(), rows["start"].to_numpy()
-        spans = []
-        for length, number, place in maximal_repeats(rows["text"].tolist(), ids):
-            later = ids[number] > ids[number].min()
-            spans.append((ids[number[later]], starts[number[later]] + place[later], np.full(later.sum(), length)))
-        columns = [np.concatenate(column) for column in zip(*spans)] if spans else [[], [], []]
-        found = pd.DataFrame(dict(zip(["id", "start", "end"], columns)), dtype="int64").drop_duplicates()
-        return found.assign(end=found["start"] + found["end"])
-
-    strings = rest.join(wanted, "id").mapInPandas(cut_strings, "bucket int, id long, start int, text binary")
+        ids, starts = unpacked(rows["ids"], np.int64), unpacked(rows["starts"], np.int32).astype(np.int64)
+        sizes, found = unpacked(rows["sizes"], np.int32).astype(np.int64), unpacked(rows["found"], np.int32).astype(np.int64)
+        data = b"".join(rows["texts"])
+        ends = np.cumsum(sizes)
+        number, place, length = later_repeats(ids, [data[a:b] for a, b in zip((ends - sizes).tolist(), ends.tolist())])
+        before = found > 0
+        start = np.append(starts[before], starts[number] + place)
+        spans = pd.DataFrame({"id": np.append(ids[before], ids[number]), "start": start, "end": start + np.append(found[before], length)})
+        return spans.drop_duplicates()
+
+    text_kind = "bucket int, ids binary, starts binary, sizes binary, found binary, texts binary"
+    strings = rest.join(wanted, "id").mapInPandas(cut_strings, text_kind)
     small = strings.groupBy("bucket").applyInPandas(repeats, "id long, start int, end int")
     # The last string that starts in a chunk reaches beyond it.
-    found = copied.select("id", "start", (F.col("end") + LENGTH - 1).alias("end")).unionByName(small)
-    return found.unionByName(crowded_spans(rest, crowded, buckets)) if len(crowded) else found
+    return copied.select("id", "start", (F.col("end") + LENGTH - 1).alias("end")).unionByName(small)
 
 
 def flat_spans() -> Column:
@@ -381,12 +401,14 @@ def remove_repeats(documents: DataFrame, id_column: str = "doc_id", text_column:
     and rows that share an id must share their text. Null texts are empty.
     """
     spark = documents.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.coalesce(F.col(text_column).cast("string"), F.lit("")).cast("binary")
     rows = documents.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
     texts = rows.where("id IS NOT NULL").repartition("id")  # one shuffle of the texts serves all steps
-    sample = rows.where(F.col("id").isNotNull() & (F.pmod(F.xxhash64("id"), F.lit(SAMPLE)) == 0))
-    spans = repeated_spans(texts, buckets, sample).groupBy("id").agg(flat_spans().alias("spans"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
+    # A run of strings begins every 14 bytes or so: an anchor just below this in all tasks is about as common as CROWD.
+    crowd = max(2, CROWD * 14 * RUNS // max(size, 14 * RUNS))
+    spans = repeated_spans(texts, buckets, crowd).groupBy("id").agg(flat_spans().alias("spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
