@@ -106,15 +106,34 @@ def _similar(texts):
     return {3 * i: (len(s), 3 * c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
-@pytest.mark.parametrize("block", [2_000, 5])
-def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
-    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", block)  # small ones put large groups through the grid
+@pytest.mark.parametrize(("block", "guides"), [(1_000, 50), (5, 2), (5, 0)])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block, guides):
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", block)  # small ones cut most groups into blocks
+    monkeypatch.setattr(shingle_join, "GUIDES", guides)
     texts = _texts(3)
     rows = similar_documents(_frame(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == _similar(texts)
     assert len(rows) == len(texts)
 
 
+def test_work_on_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_DOCUMENTS", 20)
+    monkeypatch.setattr(shingle_join, "GUIDES", 4)
+    compared = []
+    compare = shingle_join.compare_cells
+
+    def count_and_compare(texts, cells, ranks):
+        compared.append(cells.count())
+        return compare(texts, cells, ranks)
+
+    monkeypatch.setattr(shingle_join, "compare_cells", count_and_compare)
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:at], f"edit{at}", *words[at + 1 :]]) for at in range(200)] * 2
+    rows = similar_documents(_frame(spark, texts)).collect()
+    assert {r["component_id"] for r in rows} == {0}
+    assert sum(compared) < 2 * 200  # all pairs of blocks would take ten times the documents
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 99), (7, 7)], "a long, b long")
     rows = connected_components(edges).collect()

@@ -13,6 +13,10 @@ of the work:
   similar to a follower of a centre only if it is near the centre itself, and
   only if their distances to the centre differ by no more than the threshold.
 
+Large groups are cut into blocks that share a few guides. What a block finds to
+be connected through them needs no comparison across blocks: only documents
+outside the group's largest component go on to meet the other blocks.
+
 The result is exact: no list, group or pair is capped.
 """
 
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradewind.llm.arrays import in_slices, planes, unpacked
@@ -41,7 +45,9 @@ CELLS = 1 << 20
 #: Bits of the filter that tells which documents have any candidate.
 FILTER_BITS = 1 << 23
 #: Larger groups are compared in blocks of so many documents.
-BLOCK_DOCUMENTS = 2_000
+BLOCK_DOCUMENTS = 1_000
+#: About so many documents of a larger group join each of its blocks, and so connect these.
+GUIDES = 50
 
 word_hashes = Remembered(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"))
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0xD6E8FEB86659FD93)
@@ -237,13 +243,67 @@ def candidate_groups(members: DataFrame) -> DataFrame:
 
 
 def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
-    """Edges (a, b) from similar sets to the smallest id they are connected with inside their group."""
+    """Edges (a, b) that connect all similar sets of each group.
+
+    A group of near copies costs work in proportion to its size. Only what lies
+    outside a large group's main component is compared with all of the group.
+    """
+    sizes = members.groupBy("head").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_DOCUMENTS)
+    sized = members.join(sizes, "head", "left")
+    blocks = F.coalesce(_blocks(F.col("n")), F.lit(1))
+    guides = F.pmod(F.xxhash64("id", F.lit("guide")), F.col("n")) < GUIDES
+    visited = F.when(guides, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt("id", blocks)))
+    cells = sized.select("head", "id", F.explode(visited).alias("block")).select("id", F.xxhash64("head", "block").alias("cell"))
+    found = compare_cells(texts, cells, ranks)
+    if sizes.isEmpty():
+        return found
+
+    found = settled(found)
+    known = connected_components(found)
+    placed = (
+        sized.where("n IS NOT NULL")
+        .join(known, F.col("id") == F.col("node"), "left")
+        .select("head", "id", F.coalesce("component", "id").alias("component"))
+    )
+    parts = placed.groupBy("head", "component").agg(F.count("*").alias("n"))
+    mains = (
+        parts.groupBy("head")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("all"))
+        .select("head", "main.component", _blocks(F.col("main.n")).alias("inner"), _blocks(F.col("all") - F.col("main.n")).alias("outer"))
+        .where("outer > 0")
+        .withColumnRenamed("component", "main")
+    )
+    # Blocks of the outer documents come first; they meet all blocks, and the inner ones only them.
+    inside = F.col("component") == F.col("main")
+    block = F.when(inside, F.col("outer") + _dealt("id", F.col("inner"))).otherwise(_dealt("id", F.col("outer")))
+    others = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    cells = (
+        placed.join(mains, "head")
+        .select("head", "id", block.alias("block"), F.explode(others).alias("other"))
+        .select("id", F.xxhash64("head", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
+    )
+    return found.unionByName(compare_cells(texts, cells, ranks))
+
+
+def _blocks(documents: Column) -> Column:
+    """How many blocks so many documents make."""
+    return F.ceil(documents / BLOCK_DOCUMENTS).cast("int")
+
+
+def _dealt(id_column: str, blocks: Column) -> Column:
+    """The block that a document falls into."""
+    return F.pmod(F.xxhash64(id_column), blocks).cast("int")
+
+
+def compare_cells(texts: DataFrame, cells: DataFrame, ranks) -> DataFrame:
+    """Edges (a, b) from similar sets to the smallest id they are connected with inside their cell."""
     spark = texts.sparkSession
+    cells = settled(cells)
     place = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
     marked = (
-        members.select(place.alias("place"))
+        cells.select(place.alias("place"))
         .groupBy(F.expr("place div 32768").alias("part"))
-        .agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits"))
+        .agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits"), F.count("*").alias("n"))
         .collect()
     )
     wanted = np.zeros(FILTER_BITS, bool)
@@ -258,17 +318,8 @@ def compare_groups(texts: DataFrame, members: DataFrame, ranks) -> DataFrame:
             yield pd.DataFrame({"id": batch["id"], "shingles": [planes(in_order(shingles(text), ranks.value)) for text in batch["text"]]})
 
     sets = texts.where("id IS NOT NULL").withColumn("place", place).mapInPandas(full_sets, "id long, shingles binary")
-
-    # A large group is dealt into blocks, and every two blocks meet in one cell.
-    sizes = members.groupBy("head").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = (
-        members.join(sizes, "head")
-        .select("head", "id", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .select("id", F.xxhash64("head", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
-    )
-    # Many small groups share one call.
-    calls = max(1, members.count() // 500)
+    # Many small cells share one call.
+    calls = max(1, sum(row["n"] for row in marked) // 500)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         edges: list[tuple[int, int]] = []
