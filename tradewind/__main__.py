@@ -2,7 +2,7 @@
 
     python -m tradewind --properties app.properties [--drain]
 
-The file uses the original application's keys:
+The file uses these keys:
 
     inputTopicName, maxOffsetsPerTrigger, startingOffsets,
     kafka.bootstrap.servers.source, kafka.bootstrap.servers.sink,

@@ -61,7 +61,7 @@ def standard_trade_time(field: Column, numbers: Column | None = None) -> Column:
 
 
 def legacy_trade_time(field: Column, numbers: Column | None = None) -> Column:
-    """The time as the original application read it, with month read as minutes.
+    """The legacy reading of the time, with month read as minutes.
 
     The result is 1 January of year Y plus D-1 days, h hours (0 when h is 12),
     m minutes and s seconds, in UTC: the month is ignored and out-of-range

@@ -94,9 +94,8 @@ def parse_lines(lines: DataFrame, line: str = "line", time_mode: str = "standard
 def well_formed(parsed: DataFrame, strict: bool = False) -> DataFrame:
     """The typed trades of parsed lines.
 
-    With ``strict`` the job fails on the first malformed line and names it,
-    as the original application did. The check sits in the filter, where
-    column pruning cannot remove it.
+    With ``strict`` the job fails on the first malformed line and names it.
+    The check sits in the filter, where column pruning cannot remove it.
     """
     if strict:
         failure = F.raise_error(

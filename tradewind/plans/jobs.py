@@ -234,7 +234,7 @@ PARSED_TRADES_SQL = TRADES_SQL + "\nSELECT * FROM trades"
 
 
 def parse_trades_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trades with the original application's time reading."""
+    """Typed trades with the legacy time reading."""
     return _trades(spark, tables_dir, "legacy")
 
 
@@ -402,7 +402,7 @@ CHANGELOG_MESSAGES_SQL = (
 
 
 def changelog_messages_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original application's exact change-log messages."""
+    """Change-log messages as consumers of the legacy time reading expect them."""
     return changelog.changelog_messages(hourly_stock_stats_legacy(spark, tables_dir))
 
 
@@ -452,7 +452,7 @@ REPORT_ROWS_SQL = (
 
 
 def report_rows_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The report as the original application fills it, from legacy-time statistics."""
+    """The report from statistics with the legacy time reading."""
     return report.report_rows(hourly_stock_stats_legacy(spark, tables_dir))
 
 
