@@ -129,6 +129,17 @@ def test_app_restart_equals_unbroken_run(spark, work_dir):
     assert _rows(quarantine, ["offset", "reason"]) == [(9, "too_few_fields")]
 
 
+def test_archive_takes_its_own_larger_batches(spark, landing, work_dir):
+    app = _app(spark, landing, work_dir)
+    app.archive_input = record_files_stream(spark, landing, max_bytes_per_trigger=1 << 30)
+    jobs.run_app(app)
+    archive = read_archive(spark, os.path.join(work_dir, "archive"))
+    assert len(archive.inputFiles()) == archive.select("stock").distinct().count() == 2
+    assert archive.count() == 5
+    assert len([d for d in os.listdir(os.path.join(work_dir, "topic")) if d.startswith("batch_id=")]) >= 4
+    assert spark.read.parquet(os.path.join(work_dir, "quarantine")).count() == 1
+
+
 def test_app_report_mode(spark, landing, work_dir):
     path = os.path.join(work_dir, "report")
     from decimal import Decimal

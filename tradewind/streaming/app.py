@@ -47,7 +47,10 @@ class TradeApp:
     """The application over a stream of topic records or of landed-file lines.
 
     Give ``records`` (the record shape of a topic source) or ``lines`` (from
-    ``landed_files_stream``). ``checkpoint_root`` holds one checkpoint folder
+    ``landed_files_stream``). ``archive_input`` is the same input once more, for
+    the archive and the quarantine: the archive writes a file per stock and
+    micro-batch, so larger batches than the report's give fewer and larger
+    files. ``checkpoint_root`` holds one checkpoint folder
     per query; reuse it to resume after a stop. ``lateness`` bounds how late
     a trade may be and still revise its window (none by default).
     ``quarantine_path`` takes malformed input and is required, so that none is
@@ -61,6 +64,7 @@ class TradeApp:
     checkpoint_root: str
     records: DataFrame | None = None
     lines: DataFrame | None = None
+    archive_input: DataFrame | None = None
     topic: TopicTarget | None = None
     report_store: ParquetReportStore | None = None
     report_guard: bool = True
@@ -89,10 +93,10 @@ class TradeApp:
             raise ValueError("a lateness bound needs dedupe_within=None: a stream has one watermark")
         return mode
 
-    def _parsed(self) -> tuple[DataFrame, list[str]]:
+    def _parsed(self, source: DataFrame) -> DataFrame:
         if self.records is not None:
-            return parsed_stream(self.records, self.time_mode, self.dedupe_within), ["topic", "partition", "offset"]
-        return parse_lines(self.lines, "line", self.time_mode), ["file_name", "line_no"]
+            return parsed_stream(source, self.time_mode, self.dedupe_within)
+        return parse_lines(source, "line", self.time_mode)
 
     def _trigger(self, drain_input: bool) -> dict:
         if drain_input:
@@ -108,11 +112,13 @@ class TradeApp:
             self.topic.validate()
         trigger = self._trigger(drain_input)
         root = self.checkpoint_root.rstrip("/")
-        parsed, ids = self._parsed()
-        trades = well_formed(parsed)
+        source = self.records if self.records is not None else self.lines
+        ids = ["topic", "partition", "offset"] if self.records is not None else ["file_name", "line_no"]
+        trades = well_formed(self._parsed(source))
+        everything = self._parsed(self.archive_input if self.archive_input is not None else source)
         started: list[StreamingQuery] = []
         try:
-            started.append(archive_stream(trades, self.archive_path, f"{root}/archive", trigger,
+            started.append(archive_stream(well_formed(everything), self.archive_path, f"{root}/archive", trigger,
                                           files_per_stock=self.files_per_stock))
             stats = stats_stream(trades, lateness=self.lateness)
             if mode == "kafka":
@@ -128,7 +134,7 @@ class TradeApp:
                 if trigger:
                     writer = writer.trigger(**trigger)
                 started.append(writer.start())
-            started.append(quarantine_stream(parsed, ids, self.quarantine_path, f"{root}/quarantine", trigger))
+            started.append(quarantine_stream(everything, ids, self.quarantine_path, f"{root}/quarantine", trigger))
         except Exception:
             for q in started:
                 q.stop()
