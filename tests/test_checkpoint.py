@@ -86,3 +86,17 @@ def test_each_batch_writes_the_windows_it_revises(spark, work_dir):
         (2, "A", nine, 4.0, 5.0, 13, 4.0, 6.0, 8, 1),
         (2, "", nine, 7.0, 7.0, 1, 7.0, 8.0, 2, 1),
     }
+
+
+def test_running_statistics_save_only_what_a_batch_changed(spark, work_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    assert spark.conf.get(key, None) is None
+    _land(spark, f"{work_dir}/landing", [0, 1, 2])
+    records = record_files_stream(spark, f"{work_dir}/landing", 1)
+    revised = jobs.late_trade_revision(records, f"{work_dir}/revision")
+    updates = jobs.incremental_updates(records, f"{work_dir}/update")
+    assert (revised.count(), updates.count()) == (3, 7)
+    for run in ("revision", "update"):
+        saved = {os.path.splitext(path)[1] for path in _contents(f"{work_dir}/{run}/checkpoint/state/0/0")}
+        assert ".changelog" in saved and ".delta" not in saved
+    assert spark.conf.get(key, None) is None

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tradewind.operators.changelog import latest_per_key
+from tradewind.session import large_state
 
 TOPIC_DIR_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
@@ -72,7 +73,8 @@ def publish_stream(
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    with large_state(messages.sparkSession):
+        return writer.start()
 
 
 def read_topic_dir(spark: SparkSession, path: str) -> DataFrame:

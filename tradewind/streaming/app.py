@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradewind.operators.changelog import changelog_messages
 from tradewind.operators.parse import parse_lines, well_formed
 from tradewind.operators.report import report_rows
+from tradewind.session import large_state
 from tradewind.sinks.archive import archive_stream
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, publish_stream
@@ -133,7 +134,8 @@ class TradeApp:
                 )
                 if trigger:
                     writer = writer.trigger(**trigger)
-                started.append(writer.start())
+                with large_state(source.sparkSession):
+                    started.append(writer.start())
             started.append(quarantine_stream(everything, ids, self.quarantine_path, f"{root}/quarantine", trigger))
         except Exception:
             for q in started:

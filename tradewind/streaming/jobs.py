@@ -27,6 +27,7 @@ from tradewind.schemas import DROP_LINE, RECORD, STATS
 from tradewind.sinks.report_store import ParquetReportStore
 from tradewind.sinks.topic import TopicTarget, last_message_per_key
 from tradewind.operators.parse import well_formed
+from tradewind.session import large_state
 from tradewind.sources.archive import read_archive
 from tradewind.sources.topic import RECORD_ID
 from tradewind.streaming.app import TradeApp
@@ -140,14 +141,15 @@ def report_trade_stream(records: DataFrame, store: ParquetReportStore, work_dir:
     from tradewind.streaming.app import report_upsert_batches
 
     trades, quarantine = _trades_and_quarantine(records, work_dir)
-    q = (
+    writer = (
         stats_stream(trades).writeStream
         .foreachBatch(report_upsert_batches(store, guard))
         .outputMode("update")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
-        .start()
     )
+    with large_state(records.sparkSession):
+        q = writer.start()
     drain([q, quarantine])
     return store.read()
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tradewind.operators.parse import malformed, parse_records, well_formed
 from tradewind.operators.stats import window_stats
 from tradewind.operators.windows import HOUR
+from tradewind.session import large_state
 from tradewind.sources.topic import RECORD_ID
 from tradewind.streaming.checkpoint import saved_stats
 
@@ -102,7 +103,8 @@ def capture_batches(
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with large_state(stream.sparkSession):
+        return writer.start()
 
 
 def read_captured(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -164,10 +166,11 @@ def revise_batches(stats: DataFrame, path: str, checkpoint: str) -> StreamingQue
         earlier = saved_stats(spark, checkpoint, batch_id - 1) if batch_id else updates.limit(0)
         _write_batch(f"{path}/revisions")(late_revisions(updates, earlier), batch_id)
 
-    return (
+    writer = (
         stats.writeStream.foreachBatch(revise)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with large_state(stats.sparkSession):
+        return writer.start()
