@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tradewind.functions.clock import plain_time, standard_trade_time
 from tradewind.operators.parse import parse_lines, well_formed
 
 UTC = dt.timezone.utc
@@ -48,6 +49,16 @@ def test_standard_time(spark):
     assert got == [c[1] for c in TIME_CASES]
 
 
+def test_plain_times_are_read_by_a_cast_as_by_their_numbers(spark):
+    plain = ["2026-03-29 02:30:00", "0001-01-01 00:00:00", "9999-12-31 23:59:59", "1582-10-10 12:00:00"]
+    # Made up for the test: text of the same length that a cast alone would read as a time.
+    other = ["+2026-3-12 09:00:00", "12026-3-12 09:00:00", "0000-01-01 00:00:00", "2026-03-02T09:00:00", "2026-3-2 9:00:00.12"]
+    rows = spark.createDataFrame([(v,) for v in plain + other], "v string")
+    read = rows.select("v", plain_time(F.col("v")).alias("cast"), standard_trade_time(F.col("v")).alias("numbers"))
+    assert {r["v"] for r in read.where("cast IS NOT NULL").select("v").collect()} == set(plain)
+    assert read.where("cast IS NOT NULL AND NOT cast <=> numbers").count() == 0
+
+
 def test_legacy_time(spark):
     got = _ts(spark, [c[0] for c in TIME_CASES], "legacy")
     assert got == [c[2] for c in TIME_CASES]
