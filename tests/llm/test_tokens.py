@@ -11,9 +11,9 @@ import pytest
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
-from tradewind.llm.streaming_bpe import coders, coding_digests, encoded_texts
+from tradewind.llm.streaming_bpe import Encoder, coders, coding_digests, encoded_texts
 from tradewind.llm.token_count import token_counts
-from tradewind.llm.vocabulary import byte_letters, read_tokenizer
+from tradewind.llm.vocabulary import byte_letters, parse_tokenizer, read_tokenizer
 
 # Made-up texts with odd characters, special strings and runs of white space.
 TEXTS = [
@@ -71,6 +71,16 @@ def test_tokens_longer_than_the_window(spark):
         assert [i for block in encoder.encode(text) for i in block] == library.encode(text).ids
 
 
+def test_many_different_words_are_worked_out_once(tokenizer_dir):
+    encoder = Encoder(parse_tokenizer(read_tokenizer(os.path.join(tokenizer_dir, "byte_bpe_50k.json"))))
+    text = " ".join(map(str, range(250_000)))
+    work, worked_out = encoder.runs.work, []
+    encoder.runs.work = lambda run: worked_out.append(run) or work(run)
+    first = list(encoder.encode(text))
+    assert len(worked_out) == 250_000
+    assert list(encoder.encode(text)) == first and len(worked_out) == 250_000
+
+
 def test_no_rows(spark, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     assert encoded_texts(_frame(spark).limit(0), read_tokenizer(path)).count() == 0

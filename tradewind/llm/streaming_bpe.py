@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, islice
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pandas as pd
@@ -35,6 +35,9 @@ RUN = re.compile(rf" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{W
 # The pieces of such a run.
 PIECE = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{WHITE_SPACE}\p{{L}}\p{{N}}]+|[{WHITE_SPACE}]+")
 BLOCK = 4096
+# Runs whose ids are kept, twice over. Working one out takes as long as looking up
+# a hundred; this many take up to some 200 MB of a Python worker.
+KEPT_RUNS = 300_000
 
 
 def sufficient_lookahead(merges: list[tuple[bytes, bytes]]) -> int:
@@ -69,45 +72,45 @@ class Encoder:
         self.special_pattern = vocabulary.special_pattern()
         self.first = [vocabulary.ids[letter] for letter, _ in sorted(letters.items(), key=lambda x: x[1])]
         merges = sorted(vocabulary.ranks, key=vocabulary.ranks.get)
-        # A pair of ids is one number, so that looking it up is quick.
-        self.ranks = {vocabulary.ids[a] << 32 | vocabulary.ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.ranks = {(vocabulary.ids[a], vocabulary.ids[b]): rank for rank, (a, b) in enumerate(merges)}
         self.made = [vocabulary.ids[a + b] for a, b in merges]
         self.lookahead = sufficient_lookahead([(as_bytes(a), as_bytes(b)) for a, b in merges])
         self.pieces = Remembered(self.piece_ids)
-        self.runs = Remembered(self.run_ids)
+        self.runs = Remembered(self.run_ids, KEPT_RUNS)
+        self.decimals = {i: str(i) for i in chain(self.tokens, self.special.values())}
 
     def merged(self, ids: list[int]) -> list[int]:
         """The tokens of a short piece, from the ids of its bytes."""
         never, get, made = len(self.made), self.ranks.get, self.made
-        ranks = [get(a << 32 | b, never) for a, b in zip(ids, ids[1:])]
+        ranks = list(map(get, zip(ids, ids[1:]), repeat(never)))
         while ranks and (rank := min(ranks)) != never:
             i = ranks.index(rank)
-            ids[i : i + 2] = [made[rank]]
-            del ranks[i]
+            new = ids[i] = made[rank]
+            del ids[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = get(ids[i - 1] << 32 | ids[i], never)
+                ranks[i - 1] = get((ids[i - 1], new), never)
             if i < len(ranks):
-                ranks[i] = get(ids[i] << 32 | ids[i + 1], never)
+                ranks[i] = get((new, ids[i + 1]), never)
         return ids
 
     def merged_window(self, ids: list[int]) -> list[int]:
         """The same for long pieces, in time that grows little faster than the piece."""
         n, get = len(ids), self.ranks.get
         ids = [*ids, -1]
-        heap = [(rank, i) for i in range(n - 1) if (rank := get(ids[i] << 32 | ids[i + 1])) is not None]
+        heap = [(rank, i) for i in range(n - 1) if (rank := get((ids[i], ids[i + 1]))) is not None]
         heapify(heap)
         after, before = list(range(1, n + 2)), list(range(-1, n))
         while heap:
             rank, i = heappop(heap)
             j = after[i]
-            if ids[i] < 0 or j >= n or get(ids[i] << 32 | ids[j]) != rank:
+            if ids[i] < 0 or j >= n or get((ids[i], ids[j])) != rank:
                 continue  # one side has gone into another merge since
             ids[i], ids[j] = self.made[rank], -1
             k = after[i] = after[j]
             before[k] = i
-            if k < n and (r := get(ids[i] << 32 | ids[k])) is not None:
+            if k < n and (r := get((ids[i], ids[k]))) is not None:
                 heappush(heap, (r, i))
-            if (h := before[i]) >= 0 and (r := get(ids[h] << 32 | ids[i])) is not None:
+            if (h := before[i]) >= 0 and (r := get((ids[h], ids[i]))) is not None:
                 heappush(heap, (r, h))
         return [i for i in ids if i >= 0]
 
@@ -207,7 +210,7 @@ def coding_digests(documents: DataFrame, tokenizer: str, id_column: str = "doc_i
         def hashed() -> Iterator[list[int]]:
             nonlocal n
             for ids in encoder.encode(text):
-                ids_hash.update(("," * bool(n) + str(ids)[1:-1].replace(" ", "")).encode())
+                ids_hash.update(("," * bool(n) + ",".join(map(encoder.decimals.__getitem__, ids))).encode())
                 n += len(ids)
                 yield ids
 
